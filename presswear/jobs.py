@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswear.operators import cleaning, cycles
+from presswear.operators import cleaning, cycles, state, windows
 from presswear.plans import prescription
 from presswear.sources.tables import read_table
 
@@ -32,6 +32,30 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.latest_snapshot(_snaps(spark, data_dir))
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_preventives(_raw(spark, data_dir, "preventives"))
+
+
+def _defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_swap_defaults(_raw(spark, data_dir, "swap_defaults"))
+
+
+def _state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.maintenance_state(_snaps(spark, data_dir), _defaults(spark, data_dir))
+
+
+def _labelled(spark: SparkSession, data_dir: str, bookings: DataFrame | None = None,
+              st: DataFrame | None = None) -> DataFrame:
+    bookings = bookings if bookings is not None else _bookings(spark, data_dir)
+    st = st if st is not None else _state(spark, data_dir)
+    return state.label_days_to_maintenance(bookings, st)
+
+
+def _booking_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _state(spark, data_dir)
+    return state.booking_wear_features(_labelled(spark, data_dir, st=st), state.machine_wear_measures(st))
+
+
 # --- cleaning ------------------------------------------------------------------------
 
 def ingest_production(spark: SparkSession, data_dir: str, start: str | None = None,
@@ -125,3 +149,74 @@ def mass_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prescribe_maintenance(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return prescription.prescribe_maintenance(_snaps(spark, data_dir), _bookings(spark, data_dir), as_of)
+
+
+# --- maintenance state and booking features --------------------------------------------
+
+KEY = ["equipment", "prod_date", "order_id", "product", "qty_produced"]
+
+
+def maintenance_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _state(spark, data_dir)
+
+
+def label_days_to_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _labelled(spark, data_dir).select(*KEY, "days_to_maintenance")
+
+
+def machine_wear_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.machine_wear_measures(_state(spark, data_dir))
+
+
+def booking_wear_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _booking_wear(spark, data_dir).select(
+        *KEY, "cyl_wear", "screw_wear", "cyl_amplitude", "screw_amplitude", "cyl_rate", "screw_rate",
+        "wear_index", "wear_per_1000")
+
+
+def days_since_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _state(spark, data_dir)
+    return state.days_since_swaps(_labelled(spark, data_dir, st=st), st).select(
+        *KEY, "days_since_last_swap", "days_since_prev_swap")
+
+
+def preventive_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.preventive_gap_stats(_events(spark, data_dir))
+
+
+def preventive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats = state.preventive_gap_stats(_events(spark, data_dir))
+    return state.preventive_features(_labelled(spark, data_dir), stats).select(
+        *KEY, "event_count", "days_since_preventive", "last_gap", "mean_gap", "gap_std", "trend")
+
+
+def next_scheduled_preventive(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return state.next_scheduled_preventive(_events(spark, data_dir), as_of)
+
+
+# --- running windows -------------------------------------------------------------------
+
+def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.running_totals(_bookings(spark, data_dir)).select(
+        *KEY, "cum_produced", "cum_scrapped", "cum_reworked", "cum_kg_per_100")
+
+
+def running_quality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.running_quality_rates(windows.running_totals(_bookings(spark, data_dir)))
+
+
+def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.daily_rollup(windows.running_totals(_bookings(spark, data_dir)))
+
+
+def countdown_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.countdown_daily(_bookings(spark, data_dir), _defaults(spark, data_dir))
+
+
+def countdown_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.countdown_totals(windows.countdown_daily(_bookings(spark, data_dir), _defaults(spark, data_dir)))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.calendar_features(_bookings(spark, data_dir)).select(
+        *KEY, "day_index", "month", "weekday", "day_of_year")
