@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswear.operators import cleaning, cycles, state, windows
+from presswear.operators import cleaning, cycles, reports, state, windows
 from presswear.plans import prescription
 from presswear.sources.tables import read_table
 
@@ -220,3 +220,130 @@ def countdown_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.calendar_features(_bookings(spark, data_dir)).select(
         *KEY, "day_index", "month", "weekday", "day_of_year")
+
+
+# --- report tables ---------------------------------------------------------------------
+
+def _rx_components(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                   bookings: DataFrame | None = None) -> DataFrame:
+    bookings = bookings if bookings is not None else _bookings(spark, data_dir)
+    return prescription.prescription_components(_snaps(spark, data_dir), bookings, as_of)
+
+
+def equipment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.equipment_stats(_booking_wear(spark, data_dir), _state(spark, data_dir)).select(
+        "equipment", "produced_sum", "produced_mean", "produced_max", "bookings", "scrapped_sum", "reworked_sum",
+        "mass_rate_sum", "mass_rate_mean", "label_mean", "label_min", "label_max", "wear_index_mean", "swap_date",
+        "interval_days", "scrap_pct")
+
+
+def fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    bookings = _bookings(spark, data_dir)
+    daily = windows.daily_rollup(windows.running_totals(bookings))
+    return reports.fleet_comparison(daily, _labelled(spark, data_dir, bookings=bookings)).select(
+        "equipment", "produced", "scrapped", "label_mean", "scrap_pct", "fleet_label_mean", "fleet_scrap_pct")
+
+
+def _consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.compound_consumption(cleaning.drop_incomplete(_bookings(spark, data_dir)))
+
+
+def compound_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _consumption(spark, data_dir)
+
+
+def compound_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.compound_matrix(_consumption(spark, data_dir))
+
+
+def compound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.compound_summary(_bookings(spark, data_dir))
+
+
+def monthly_production(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    return reports.monthly_production(_bookings(spark, data_dir), _latest(spark, data_dir), n)
+
+
+def production_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.production_overview(_bookings(spark, data_dir))
+
+
+def monthly_compound_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_compound_share(_bookings(spark, data_dir))
+
+
+def _events_report(spark: SparkSession, data_dir: str, bookings: DataFrame) -> DataFrame:
+    return reports.maintenance_events(_events(spark, data_dir), _latest(spark, data_dir), bookings)
+
+
+def maintenance_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _events_report(spark, data_dir, _bookings(spark, data_dir))
+
+
+def monthly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    bookings = _bookings(spark, data_dir)
+    return reports.monthly_timeline(reports.monthly_compound_share(bookings),
+                                    _events_report(spark, data_dir, bookings), bookings)
+
+
+def monthly_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    bookings = _bookings(spark, data_dir)
+    return reports.monthly_highlights(reports.monthly_compound_share(bookings), bookings)
+
+
+def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quality_flags(reports.compound_summary(_bookings(spark, data_dir)))
+
+
+def consumption_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    master = cleaning.conform_equipment_master(_raw(spark, data_dir, "equipment"))
+    return reports.consumption_by_attributes(_bookings(spark, data_dir), master)
+
+
+def wear_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.wear_profile(_latest(spark, data_dir))
+
+
+def equipment_dossier(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    bookings = _bookings(spark, data_dir)
+    latest = _latest(spark, data_dir)
+    days = cycles.booking_days(bookings)
+    totals = cycles.cycle_totals_from_days(cycles.maintenance_cycles(latest, days), days)
+    rx = prescription.prescribe_maintenance(_snaps(spark, data_dir), bookings, as_of)
+    return reports.equipment_dossier(latest, rx, cycles.idle_days(latest, days, as_of), totals, days)
+
+
+def consolidated_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    bookings = _bookings(spark, data_dir)
+    st = _state(spark, data_dir)
+    machines = _labelled(spark, data_dir, bookings=bookings, st=st).select("equipment").distinct()
+    nxt = state.next_scheduled_preventive(_events(spark, data_dir), as_of)
+    rx = prescription.prescribe_maintenance(_snaps(spark, data_dir), bookings, as_of)
+    return reports.consolidated_forecast(machines, bookings, st, nxt, rx, as_of)
+
+
+def explain_prescription(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return reports.explain_prescription(_rx_components(spark, data_dir, as_of))
+
+
+def maintenance_queue(spark: SparkSession, data_dir: str, k: int = 5, as_of: str = AS_OF) -> DataFrame:
+    return reports.maintenance_queue(prescribe_maintenance(spark, data_dir, as_of), k)
+
+
+def top_current_compounds(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    bookings = _bookings(spark, data_dir)
+    return reports.top_current_compounds(bookings, cycles.maintenance_cycles(_latest(spark, data_dir), bookings), k)
+
+
+def historical_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return reports.historical_forecast(_state(spark, data_dir), as_of)
+
+
+def compare_forecasts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    rx = prescribe_maintenance(spark, data_dir, as_of)
+    nxt = state.next_scheduled_preventive(_events(spark, data_dir), as_of)
+    return reports.compare_forecasts(rx, nxt, reports.historical_forecast(_state(spark, data_dir), as_of))
+
+
+def format_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.format_report_numbers(reports.production_overview(_bookings(spark, data_dir)))
