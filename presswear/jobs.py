@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswear.operators import cleaning, cycles, reports, state, windows
-from presswear.plans import prescription
+from presswear.operators import cleaning, cycles, profiling, reports, state, windows
+from presswear.plans import features, prescription
 from presswear.sources.tables import read_table
 
 AS_OF = "2025-01-01"
@@ -347,3 +347,105 @@ def compare_forecasts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 
 def format_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.format_report_numbers(reports.production_overview(_bookings(spark, data_dir)))
+
+
+# --- profiling -------------------------------------------------------------------------
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_numeric(_bookings(spark, data_dir))
+
+
+def describe_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_by_machine(_bookings(spark, data_dir))
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_columns(_raw(spark, data_dir, "production"))
+
+
+def value_counts(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    return profiling.value_counts(_bookings(spark, data_dir), k=k)
+
+
+def histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    return profiling.histogram(_bookings(spark, data_dir), bins=bins)
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.box_stats(_bookings(spark, data_dir))
+
+
+def cumulative_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.cumulative_distribution(_bookings(spark, data_dir))
+
+
+def outlier_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.outlier_columns(_bookings(spark, data_dir))
+
+
+def imbalanced_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.imbalanced_columns(_bookings(spark, data_dir))
+
+
+def _correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.correlation_matrix(_booking_wear(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _correlations(spark, data_dir)
+
+
+def target_correlations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return profiling.target_correlations(_correlations(spark, data_dir), k=k)
+
+
+def top_correlated_pairs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return profiling.top_correlated_pairs(_correlations(spark, data_dir), k=k)
+
+
+def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.linear_trend(_bookings(spark, data_dir))
+
+
+def quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.quantile_bands(_bookings(spark, data_dir))
+
+
+def horizon_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.horizon_distribution(_labelled(spark, data_dir))
+
+
+def keep_frequent_groups(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return profiling.keep_frequent_groups(_bookings(spark, data_dir), n=n).select(
+        "equipment", "prod_date", "order_id", "product", "qty_produced", "compound", "kg_per_100")
+
+
+# --- feature table and encodings ---------------------------------------------------------
+
+def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.one_hot_levels(_bookings(spark, data_dir))
+
+
+def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.sanitize_feature_names(features.one_hot_levels(_bookings(spark, data_dir)))
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.scale_features(windows.daily_rollup(windows.running_totals(_bookings(spark, data_dir))))
+
+
+def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.build_feature_table(_bookings(spark, data_dir), _snaps(spark, data_dir),
+                                        _events(spark, data_dir), _defaults(spark, data_dir))
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _feature_table(spark, data_dir)
+
+
+def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.select_model_features(_feature_table(spark, data_dir))
+
+
+def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.profile_features(_feature_table(spark, data_dir))

@@ -52,3 +52,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where a plan has grown through several self-joins (median fills, block offsets), so
+    later stages neither re-plan nor recompute the whole chain. The folder comes from the
+    session's ``spark.checkpoint.dir``; a lost executor then recomputes nothing before this point.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            raise ValueError("spark.checkpoint.dir must name a shared folder for checkpoints")
+        sc.setCheckpointDir(shared)
+    return df.checkpoint(eager=True)
