@@ -7,10 +7,14 @@ returns a DataFrame with the documented columns. Parameters that a plant would c
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presswear.operators import cleaning, cycles, profiling, reports, state, windows
-from presswear.plans import features, prescription
+from presswear.plans import features, models, prescription
 from presswear.sources.tables import read_table
 
 AS_OF = "2025-01-01"
@@ -449,3 +453,99 @@ def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.profile_features(_feature_table(spark, data_dir))
+
+
+# --- models ----------------------------------------------------------------------------
+
+MODEL_INPUTS = ["production", "snapshots", "preventives", "swap_defaults"]
+
+
+def _store_path(spark: SparkSession, data_dir: str) -> str:
+    """Model store for ``data_dir`` inside the shared checkpoint folder, keyed by the inputs' identity."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise ValueError("spark.checkpoint.dir must name a shared folder for the model store")
+    ident = [os.path.abspath(data_dir)]
+    for name in MODEL_INPUTS:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            st = os.stat(path)
+            ident.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+    key = hashlib.sha1("|".join(ident).encode()).hexdigest()[:16]
+    return os.path.join(base, "presswear-models", key)
+
+
+def _trained(spark: SparkSession, data_dir: str) -> tuple[models.ModelStore, DataFrame]:
+    """The feature table and a model store trained on it (trained now if not stored yet)."""
+    ft = _feature_table(spark, data_dir)
+    store = models.ModelStore(_store_path(spark, data_dir))
+    if not store.exists():
+        models.train_and_store(ft, features.selected_features(ft), store.path,
+                               run_log=os.path.join(store.path + "-runs"))
+    return store, ft
+
+
+def train_maintenance_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _trained(spark, data_dir)
+    return store.metrics(spark).select("model", "split", "r2", "mse", "mae", "rmse", "rows")
+
+
+def _test_scores(spark: SparkSession, data_dir: str) -> tuple[models.ModelStore, DataFrame]:
+    store, ft = _trained(spark, data_dir)
+    test = models.stored_test_rows(store, ft)
+    return store, models.score(store.models(), test, models.KEYS + [models.LABEL])
+
+
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, scored = _test_scores(spark, data_dir)
+    return models.evaluate_models(models.regression_metrics(scored, ["model"]))
+
+
+def _best_model_name(spark: SparkSession, data_dir: str) -> str:
+    return evaluate_models(spark, data_dir).where("is_best").first()["model"]
+
+
+def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    store, _ = _trained(spark, data_dir)
+    return models.feature_importance(store.models(), store.meta()["features"], spark, k)
+
+
+def model_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    store, ft = _trained(spark, data_dir)
+    best = _best_model_name(spark, data_dir)
+    return models.model_forecast(store.model(best), ft, store.meta()["features"], as_of)
+
+
+def sample_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    _, scored = _test_scores(spark, data_dir)
+    best = _best_model_name(spark, data_dir)
+    return models.sample_predictions(scored.where(F.col("model") == best), n)
+
+
+def regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, scored = _test_scores(spark, data_dir)
+    return models.residuals(scored)
+
+
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    ft = _feature_table(spark, data_dir)
+    return models.design_matrix(ft, features.selected_features(ft)).select(*models.KEYS, models.LABEL, "features")
+
+
+def cross_validate_models(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    est = {n: e for n, e in models.regressors().items() if n in ("tree", "forest", "boosted")}
+    return models.cross_validate(est, _model_rows(spark, data_dir), k)
+
+
+def _tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _model_rows(spark, data_dir)
+    train = models.split_train_test(rows).where(F.col("split") == "train").drop("split")
+    return models.tune(train)
+
+
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tuning(spark, data_dir).select("model", "search", "params", "mean_mse", "rank")
+
+
+def tuning_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.tuning_surface(_tuning(spark, data_dir))
