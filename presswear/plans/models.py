@@ -80,6 +80,20 @@ def design_matrix(df: DataFrame, feature_cols: list[str], label: str = LABEL) ->
     return assembled.withColumn(label, F.col(label).cast("double"))
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition model input to about ``rows_per_partition`` rows per task.
+
+    Iterative learners run several small jobs per iteration, so tiny partitions cost more in
+    scheduling than in work; large inputs still spread over many tasks.
+    """
+    n = df.count()
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
+    return df.repartition(parts)
+
+
 def regression_metrics(scored: DataFrame, by: list[str], label: str = LABEL,
                        prediction: str = "prediction") -> DataFrame:
     """R2, MSE, MAE, RMSE and row count per group of scored rows."""
@@ -147,7 +161,7 @@ def train_and_store(features: DataFrame, feature_cols: list[str], path: str, see
     """
     spark = features.sparkSession
     data = split_train_test(design_matrix(features, feature_cols), seed=seed)
-    data = data.select(*KEYS, LABEL, "features", "split").persist()
+    data = right_sized(data.select(*KEYS, LABEL, "features", "split")).persist()
     train = data.where(F.col("split") == "train")
     models = fit_models(train, regressors(seed))
     scored = score(models, data, KEYS + [LABEL, "split"])
@@ -255,7 +269,7 @@ def residuals(scored: DataFrame) -> DataFrame:
 def cross_validate(estimators: dict, data: DataFrame, k: int = 5, parallelism: int = 4) -> DataFrame:
     """Per model and fold: fit on the other folds, score the fold; fold 0 holds the means."""
     spark = data.sparkSession
-    folded = assign_folds(data, k).persist()
+    folded = right_sized(assign_folds(data, k)).persist()
 
     def run(item):
         (name, est), fold = item
@@ -312,7 +326,7 @@ def base_estimator(model: str, seed: int = SEED):
 def tune(data: DataFrame, k: int = 5, draws: int = 20, seed: int = SEED, parallelism: int = 8) -> DataFrame:
     """Grid and seeded random search by mean k-fold MSE for tree, forest and boosted models."""
     spark = data.sparkSession
-    folded = assign_folds(data, k, seed=seed).persist()
+    folded = right_sized(assign_folds(data, k, seed=seed)).persist()
     trials = []
     for model, grid in TUNING_GRID.items():
         trials += [(model, "grid", p) for p in grid]
