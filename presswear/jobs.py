@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswear.operators import cleaning, cycles, profiling, reports, state, windows
-from presswear.plans import features, models, prescription
+from presswear.plans import features, models, prescription, runs, tracking
 from presswear.sources.tables import read_table
 
 AS_OF = "2025-01-01"
@@ -549,3 +549,38 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.tuning_surface(_tuning(spark, data_dir))
+
+
+# --- run history and input tracking -------------------------------------------------------
+
+def flatten_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.flatten_run_history(_raw(spark, data_dir, "run_history"))
+
+
+def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.best_runs(runs.flatten_run_history(_raw(spark, data_dir, "run_history")))
+
+
+def compare_runs(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    flat = runs.flatten_run_history(_raw(spark, data_dir, "run_history"))
+    return runs.compare_runs(runs.best_runs(flat), flat, n)
+
+
+def detect_input_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.detect_input_changes(_raw(spark, data_dir, "file_manifest"))
+
+
+def resolve_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.resolve_sources(_raw(spark, data_dir, "file_manifest"), _raw(spark, data_dir, "equipment"))
+
+
+def build_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of the input tables themselves, by category."""
+    sources = {"production": os.path.join(data_dir, "production.parquet"),
+               "snapshots": os.path.join(data_dir, "snapshots.parquet"),
+               "schedule": os.path.join(data_dir, "preventives.parquet")}
+    return tracking.build_file_manifest(spark, sources)
+
+
+def split_by_machine_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.split_by_machine_append(_raw(spark, data_dir, "production"))
