@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswear.operators import cleaning, cycles, profiling, reports, state, windows
-from presswear.plans import features, models, prescription, runs, tracking
+from presswear.plans import features, learners, models, prescription, runs, tracking
 from presswear.sources.tables import read_table
 
 AS_OF = "2025-01-01"
@@ -537,10 +537,10 @@ def cross_validate_models(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return models.cross_validate(est, _model_rows(spark, data_dir), k)
 
 
-def _tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tuning(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
     rows = _model_rows(spark, data_dir)
     train = models.split_train_test(rows).where(F.col("split") == "train").drop("split")
-    return models.tune(train)
+    return models.tune(train, **kwargs)
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,7 +548,8 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuning_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.tuning_surface(_tuning(spark, data_dir))
+    """The forest grid's cross-validated surface (only the forest grid is searched)."""
+    return models.tuning_surface(_tuning(spark, data_dir, model_names=("forest",), searches=("grid",)))
 
 
 # --- run history and input tracking -------------------------------------------------------
@@ -584,3 +585,30 @@ def build_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_machine_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.split_by_machine_append(_raw(spark, data_dir, "production"))
+
+
+# --- further learners ----------------------------------------------------------------------
+
+def fit_regularized_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learners.fit_regularized_regressions(_bookings(spark, data_dir))
+
+
+def fit_kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learners.fit_kernel_regression(_booking_wear(spark, data_dir))
+
+
+def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learners.classify_products(profiling.keep_frequent_groups(_bookings(spark, data_dir)))
+
+
+def _horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = profiling.horizon_labels(_booking_wear(spark, data_dir))
+    return learners.horizon_forest(rows).cache()
+
+
+def classify_horizon_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learners.confusion_report(_horizon_scores(spark, data_dir))
+
+
+def horizon_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learners.roc_curve(_horizon_scores(spark, data_dir))

@@ -323,14 +323,18 @@ def base_estimator(model: str, seed: int = SEED):
     return regressors(seed)[model]
 
 
-def tune(data: DataFrame, k: int = 5, draws: int = 20, seed: int = SEED, parallelism: int = 8) -> DataFrame:
+def tune(data: DataFrame, k: int = 5, draws: int = 20, seed: int = SEED, parallelism: int = 8,
+         model_names: tuple[str, ...] = ("tree", "forest", "boosted"),
+         searches: tuple[str, ...] = ("grid", "random")) -> DataFrame:
     """Grid and seeded random search by mean k-fold MSE for tree, forest and boosted models."""
     spark = data.sparkSession
     folded = right_sized(assign_folds(data, k, seed=seed)).persist()
     trials = []
-    for model, grid in TUNING_GRID.items():
-        trials += [(model, "grid", p) for p in grid]
-        trials += [(model, "random", p) for p in random_draws(model, draws, seed)]
+    for model in model_names:
+        if "grid" in searches:
+            trials += [(model, "grid", p) for p in TUNING_GRID[model]]
+        if "random" in searches:
+            trials += [(model, "random", p) for p in random_draws(model, draws, seed)]
 
     def run(item):
         (model, search, p), fold = item
