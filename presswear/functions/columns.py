@@ -107,3 +107,24 @@ def urgency_rank(c: str | Column = "urgency") -> Column:
 
 def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+# columns that break ties between bookings from the same file line, compared ascending, nulls last
+TIE_BREAK_COLUMNS = ("order_id", "product", "qty_produced", "qty_scrapped", "qty_reworked", "unit_factor", "unit",
+                     "compound", "kg_per_100")
+
+
+def nulls_last(c: str | Column) -> Column:
+    """Sort key placing nulls after every value (for struct orderings used by min_by / max_by)."""
+    c = _col(c)
+    return F.struct(c.isNull().alias("n"), c.alias("v"))
+
+
+def booking_order(*, with_date: bool = False, extra: tuple[str, ...] = ()) -> Column:
+    """Total order of bookings as a struct: [date,] source family, file, line, then every data column."""
+    parts = []
+    if with_date:
+        parts.append(F.col("prod_date").alias("d"))
+    parts += [kind_rank("source_kind").alias("k"), F.col("source_file").alias("f"), F.col("row_in_file").alias("r")]
+    parts += [nulls_last(c).alias(f"x{i}") for i, c in enumerate(extra + TIE_BREAK_COLUMNS)]
+    return F.struct(*parts)

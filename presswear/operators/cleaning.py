@@ -17,6 +17,7 @@ from presswear.functions.columns import (
     excel_or_text_date,
     iso_date,
     iso_or_dayfirst_date,
+    booking_order,
     kind_rank,
 )
 
@@ -75,8 +76,7 @@ def ingest_production(raw: DataFrame, start: str | None = None, end: str | None
     if end:
         conformed = conformed.where(F.col("prod_date") <= F.lit(end).cast("date"))
     rest = [c for c in BOOKING_COLUMNS if c not in BOOKING_KEY]
-    priority = F.struct(kind_rank("source_kind").alias("k"), F.col("source_file").alias("f"),
-                        F.col("row_in_file").alias("r"), F.col("loaded_at").alias("l"))
+    priority = booking_order(extra=("loaded_at",))
     kept = conformed.groupBy(*BOOKING_KEY).agg(
         F.min_by(F.struct(*[F.col(c) for c in rest]), priority).alias("first"))
     return kept.select(*BOOKING_KEY, *[F.col(f"first.{c}").alias(c) for c in rest]).select(*BOOKING_COLUMNS)
@@ -286,7 +286,9 @@ bookings AS (
          unit_factor, unit, compound, kg_per_100, source_kind, source_file, row_in_file
   FROM (SELECT *, row_number() OVER (
           PARTITION BY equipment, prod_date, order_id, product, qty_produced
-          ORDER BY kind_rank, source_file, row_in_file, loaded_at) AS rn
+          ORDER BY kind_rank, source_file, row_in_file, loaded_at NULLS LAST, order_id NULLS LAST,
+                   product NULLS LAST, qty_produced NULLS LAST, qty_scrapped NULLS LAST, qty_reworked NULLS LAST,
+                   unit_factor NULLS LAST, unit NULLS LAST, compound NULLS LAST, kg_per_100 NULLS LAST) AS rn
         FROM conformed_bookings WHERE equipment IS NOT NULL AND prod_date IS NOT NULL)
   WHERE rn = 1)"""
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presswear.functions.columns import kind_rank
+from presswear.functions.columns import TIE_BREAK_COLUMNS, booking_order, kind_rank
 from presswear.operators.cleaning import BOOKING_KEY
 
 # rows per block of the blocked prefix sum (within one machine, day and file)
@@ -60,7 +60,8 @@ def booking_order_blocks() -> dict[str, Column]:
 
 def running_totals(bookings: DataFrame) -> DataFrame:
     """Cumulative produced, scrapped, reworked and mass rate per machine in booking order; never reset."""
-    return running_sums(bookings, ["equipment"], booking_order_blocks(), [F.col("row_in_file")], RUNNING_COLUMNS)
+    within = [F.col("row_in_file")] + [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
+    return running_sums(bookings, ["equipment"], booking_order_blocks(), within, RUNNING_COLUMNS)
 
 
 def running_quality_rates(totals: DataFrame) -> DataFrame:
@@ -75,8 +76,7 @@ def running_quality_rates(totals: DataFrame) -> DataFrame:
 
 
 def _order_struct() -> Column:
-    return F.struct(kind_rank("source_kind").alias("k"), F.col("source_file").alias("f"),
-                    F.col("row_in_file").alias("r"))
+    return booking_order()
 
 
 def daily_rollup(totals: DataFrame) -> DataFrame:
@@ -142,11 +142,19 @@ def _windows_cte() -> str:
     return CLEAN_BOOKINGS_CTE + "," + CLEAN_DEFAULTS_CTE + WINDOWS_CTE
 
 
+# Booking order within a machine day: source family, file, line, then each data column (nulls last).
+BOOKING_ORDER_SQL = ("kind_rank, source_file, row_in_file, order_id NULLS LAST, product NULLS LAST, "
+                     "qty_produced NULLS LAST, qty_scrapped NULLS LAST, qty_reworked NULLS LAST, "
+                     "unit_factor NULLS LAST, unit NULLS LAST, compound NULLS LAST, kg_per_100 NULLS LAST")
+
 # Running totals in booking order, the daily rollup and the countdown tables.
 WINDOWS_CTE = r""",
-ordered AS (
+ranked_kinds AS (
   SELECT *, CASE source_kind WHEN 'machine' THEN 1 WHEN 'extended' THEN 2 WHEN 'consolidated' THEN 3 ELSE 4 END AS kind_rank
   FROM bookings),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY equipment, prod_date ORDER BY """ + BOOKING_ORDER_SQL + r""") AS day_pos
+  FROM ranked_kinds),
 running AS (
   SELECT *,
     CASE WHEN qty_produced IS NOT NULL THEN sum(qty_produced) OVER w END AS cum_produced,
@@ -154,13 +162,15 @@ running AS (
     CASE WHEN qty_reworked IS NOT NULL THEN sum(qty_reworked) OVER w END AS cum_reworked,
     CASE WHEN kg_per_100 IS NOT NULL THEN sum(kg_per_100) OVER w END AS cum_kg_per_100
   FROM ordered
-  WINDOW w AS (PARTITION BY equipment ORDER BY prod_date, kind_rank, source_file, row_in_file
+  WINDOW w AS (PARTITION BY equipment ORDER BY prod_date, kind_rank, source_file, row_in_file, order_id NULLS LAST,
+               product NULLS LAST, qty_produced NULLS LAST, qty_scrapped NULLS LAST, qty_reworked NULLS LAST,
+               unit_factor NULLS LAST, unit NULLS LAST, compound NULLS LAST, kg_per_100 NULLS LAST
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 daily AS (
   SELECT equipment, prod_date, coalesce(sum(qty_produced), 0) AS produced, coalesce(sum(qty_scrapped), 0) AS scrapped,
          coalesce(sum(qty_reworked), 0) AS reworked, avg(unit_factor) AS unit_factor, avg(kg_per_100) AS kg_per_100,
          max(cum_produced) AS max_cum_produced,
-         arg_min(compound, (kind_rank, source_file, row_in_file)) FILTER (WHERE compound IS NOT NULL) AS compound,
+         arg_min(compound, day_pos) FILTER (WHERE compound IS NOT NULL) AS compound,
          count(*) AS bookings
   FROM running GROUP BY equipment, prod_date),
 countdown AS (
@@ -168,9 +178,9 @@ countdown AS (
          coalesce(sum(qty_produced), 0) AS produced, coalesce(sum(qty_scrapped), 0) AS scrapped,
          coalesce(sum(qty_reworked), 0) AS reworked, coalesce(sum(unit_factor), 0) AS unit_factor,
          coalesce(sum(kg_per_100), 0) AS kg_per_100,
-         arg_max(product, (kind_rank, source_file, row_in_file)) FILTER (WHERE product IS NOT NULL) AS product,
-         arg_max(order_id, (kind_rank, source_file, row_in_file)) FILTER (WHERE order_id IS NOT NULL) AS order_id,
-         arg_max(compound, (kind_rank, source_file, row_in_file)) FILTER (WHERE compound IS NOT NULL) AS compound
+         arg_max(product, day_pos) FILTER (WHERE product IS NOT NULL) AS product,
+         arg_max(order_id, day_pos) FILTER (WHERE order_id IS NOT NULL) AS order_id,
+         arg_max(compound, day_pos) FILTER (WHERE compound IS NOT NULL) AS compound
   FROM ordered o JOIN defaults d USING (equipment) GROUP BY o.equipment, days_to_target)"""
 
 RUNNING_TOTALS_SQL = ("WITH " + _windows_cte() + r"""
