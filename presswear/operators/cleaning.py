@@ -344,7 +344,7 @@ SELECT equipment, source_file, snapshot_ts, row_in_sheet, last_swap, prev_swap,
 
 CLEAN_PREVENTIVES_SQL = "WITH " + CLEAN_PREVENTIVES_CTE + "\nSELECT * FROM events"
 
-CONFORM_EQUIPMENT_SQL = r"""
+CONFORM_EQUIPMENT_MASTER_SQL = r"""
 SELECT upper(regexp_replace(equipment, '^\s+|\s+$', '', 'g')) AS equipment, description, gun_position, model,
        family, build_year, in_service
 FROM equipment WHERE starts_with(upper(regexp_replace(equipment, '^\s+|\s+$', '', 'g')), 'RX-')"""

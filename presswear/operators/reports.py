@@ -380,13 +380,13 @@ def format_report_numbers(overview: DataFrame) -> DataFrame:
 # --- reference SQL (DuckDB) -----------------------------------------------------------
 
 def _report_cte() -> str:
-    from presswear.operators.cleaning import CONFORM_EQUIPMENT_SQL
+    from presswear.operators.cleaning import CONFORM_EQUIPMENT_MASTER_SQL
     from presswear.operators.state import STATE_FEATURES_CTE
     from presswear.operators.windows import WINDOWS_CTE
     from presswear.operators.cleaning import CLEAN_DEFAULTS_CTE, CLEAN_PREVENTIVES_CTE
     from presswear.plans.prescription import PRESCRIPTION_CTE
     return (PRESCRIPTION_CTE + "," + CLEAN_DEFAULTS_CTE + "," + CLEAN_PREVENTIVES_CTE + STATE_FEATURES_CTE
-            + WINDOWS_CTE + ",\nmaster AS (" + CONFORM_EQUIPMENT_SQL + ")" + REPORTS_CTE)
+            + WINDOWS_CTE + ",\nmaster AS (" + CONFORM_EQUIPMENT_MASTER_SQL + ")" + REPORTS_CTE)
 
 
 _PT_MONTH_LIST = "[" + ", ".join(f"'{m}'" for m in PT_MONTHS) + "]"
