@@ -612,3 +612,13 @@ def classify_horizon_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return learners.roc_curve(_horizon_scores(spark, data_dir))
+
+
+def monthly_component_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    bookings = _bookings(spark, data_dir)
+    share = reports.monthly_compound_share(bookings)
+    events = _events_report(spark, data_dir, bookings)
+    return reports.monthly_component_report(
+        reports.production_overview(bookings), reports.compound_summary(bookings), events,
+        reports.monthly_timeline(share, events, bookings),
+        reports.explain_prescription(prescription.prescription_components(_snaps(spark, data_dir), bookings, as_of)))

@@ -377,6 +377,32 @@ def format_report_numbers(overview: DataFrame) -> DataFrame:
                            F.coalesce(first_month, F.lit("-")).alias("first_month"))
 
 
+def monthly_component_report(overview: DataFrame, summary: DataFrame, events: DataFrame, timeline: DataFrame,
+                             explanation: DataFrame) -> DataFrame:
+    """Per machine, the sections of its monthly component report as ordered lines.
+
+    Each line carries one row of a section (overview, compound summary, events, timeline,
+    prescription explanation) as JSON, so one table holds the whole report of every machine.
+    """
+    sections = [
+        ("1_overview", overview, [F.col("equipment")]),
+        ("2_compounds", summary, [F.col("compound") == TOTAL_LABEL, F.desc("pieces"), F.col("compound")]),
+        ("3_events", events, [F.col("event_date"), F.col("kind")]),
+        ("4_timeline", timeline, [F.col("month"), F.col("position")]),
+        ("5_prescription", explanation, [F.col("signal")]),
+    ]
+    parts = []
+    for name, df, order in sections:
+        body = [c for c in df.columns if c != "equipment"]
+        w = Window.partitionBy("equipment").orderBy(*order)
+        parts.append(df.select("equipment", F.lit(name).alias("section"), F.row_number().over(w).alias("position"),
+                               F.to_json(F.struct(*body)).alias("line")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------
 
 def _report_cte() -> str:
