@@ -465,7 +465,7 @@ def _store_path(spark: SparkSession, data_dir: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise ValueError("spark.checkpoint.dir must name a shared folder for the model store")
-    ident = [os.path.abspath(data_dir)]
+    ident = [f"store-format-{models.STORE_FORMAT}", os.path.abspath(data_dir)]
     for name in MODEL_INPUTS:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
@@ -476,13 +476,13 @@ def _store_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def _trained(spark: SparkSession, data_dir: str) -> tuple[models.ModelStore, DataFrame]:
-    """The feature table and a model store trained on it (trained now if not stored yet)."""
-    ft = _feature_table(spark, data_dir)
+    """A model store for the inputs (trained now if not stored yet) and its stored feature table."""
     store = models.ModelStore(_store_path(spark, data_dir))
     if not store.exists():
+        ft = _feature_table(spark, data_dir)
         models.train_and_store(ft, features.selected_features(ft), store.path,
                                run_log=os.path.join(store.path + "-runs"))
-    return store, ft
+    return store, store.features(spark)
 
 
 def train_maintenance_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,7 +502,10 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best_model_name(spark: SparkSession, data_dir: str) -> str:
-    return evaluate_models(spark, data_dir).where("is_best").first()["model"]
+    """Best model by the held-out metrics recorded when the store was trained."""
+    store, _ = _trained(spark, data_dir)
+    test = store.metrics(spark).where(F.col("split") == "test")
+    return models.evaluate_models(test).where("is_best").first()["model"]
 
 
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -33,6 +33,8 @@ KEYS = ["equipment", "prod_date"]
 SEED = 42
 TEST_SHARE = 0.2
 MODEL_NAMES = ["linear", "tree", "forest", "boosted"]
+# bumped whenever the layout of a model store changes
+STORE_FORMAT = 2
 
 
 def regressors(seed: int = SEED) -> dict:
@@ -151,6 +153,10 @@ class ModelStore:
     def metrics(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(os.path.join(self.path, "metrics"))
 
+    def features(self, spark: SparkSession) -> DataFrame:
+        """The feature table the models were trained on, as stored with them."""
+        return spark.read.parquet(os.path.join(self.path, "features"))
+
 
 def train_and_store(features: DataFrame, feature_cols: list[str], path: str, seed: int = SEED,
                     run_log: str | None = None) -> ModelStore:
@@ -167,6 +173,7 @@ def train_and_store(features: DataFrame, feature_cols: list[str], path: str, see
     scored = score(models, data, KEYS + [LABEL, "split"])
     metrics = regression_metrics(scored, ["model", "split"])
     tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+    features.write.parquet(os.path.join(tmp, "features"))
     for name, m in models.items():
         m.write().save(os.path.join(tmp, "models", name))
     data.select(*KEYS, "split").write.parquet(os.path.join(tmp, "split"))
