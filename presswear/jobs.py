@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from presswear.operators import cleaning, cycles, profiling, reports, state, windows
 from presswear.plans import features, learners, models, prescription, runs, tracking
+from presswear.sources import sinks
 from presswear.sources.tables import read_table
 
 AS_OF = "2025-01-01"
@@ -63,8 +64,17 @@ def _booking_wear(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- cleaning ------------------------------------------------------------------------
 
 def ingest_production(spark: SparkSession, data_dir: str, start: str | None = None,
-                      end: str | None = None) -> DataFrame:
-    return cleaning.ingest_production(_raw(spark, data_dir, "production"), start, end)
+                      end: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Unified booking table; with ``out_dir`` it is also written there, partitioned by machine,
+    next to the quarantined rows and the per-machine ingest report."""
+    raw = _raw(spark, data_dir, "production")
+    bookings = cleaning.ingest_production(raw, start, end)
+    if out_dir:
+        cleaning.write_bookings(bookings, os.path.join(out_dir, "bookings"))
+        cleaning.quarantine_bookings(raw).write.parquet(os.path.join(out_dir, "quarantine"))
+        cleaning.ingest_report(raw).write.parquet(os.path.join(out_dir, "report"))
+        return spark.read.parquet(os.path.join(out_dir, "bookings")).select(*cleaning.BOOKING_COLUMNS)
+    return bookings
 
 
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +161,16 @@ def mass_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return prescription.mass_factor(latest, totals)
 
 
-def prescribe_maintenance(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return prescription.prescribe_maintenance(_snaps(spark, data_dir), _bookings(spark, data_dir), as_of)
+def prescribe_maintenance(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """Prescriptions; with ``out_dir`` each run is written as a new version folder plus a CSV
+    export with dd/MM/yyyy dates and empty nulls."""
+    rx = prescription.prescribe_maintenance(_snaps(spark, data_dir), _bookings(spark, data_dir), as_of)
+    if out_dir:
+        version = sinks.write_versioned(rx, out_dir, label=f"as_of-{as_of}")
+        sinks.export_csv(spark.read.parquet(os.path.join(version, "data")), os.path.join(version, "csv"))
+        return spark.read.parquet(os.path.join(version, "data"))
+    return rx
 
 
 # --- maintenance state and booking features --------------------------------------------

@@ -54,3 +54,29 @@ def test_regression_metrics_match_definition(spark):
     r = models.regression_metrics(df, ["model"]).first()
     assert r["mse"] == pytest.approx(2 / 3) and r["mae"] == pytest.approx(2 / 3)
     assert r["r2"] == pytest.approx(1 - 2 / 8) and r["rmse"] == pytest.approx((2 / 3) ** 0.5)
+
+
+def test_prescription_versions_and_csv_export(spark, small_dir, tmp_path):
+    import glob
+
+    from presswear import jobs
+    out = str(tmp_path / "rx")
+    first = jobs.prescribe_maintenance(spark, small_dir, out_dir=out)
+    second = jobs.prescribe_maintenance(spark, small_dir, out_dir=out)
+    assert first.count() == second.count() > 0
+    versions = sorted(glob.glob(out + "/version=*"))
+    assert len(versions) == 2
+    lines = open(glob.glob(versions[0] + "/csv/*.csv")[0]).read().splitlines()
+    assert lines[0].startswith("equipment,last_swap")
+    dated = [line.split(",")[1] for line in lines[1:] if line.split(",")[1]]
+    assert all(len(d) == 10 and d[2] == "/" and d[5] == "/" for d in dated)
+
+
+def test_ingest_writes_partitioned_table(spark, small_dir, tmp_path):
+    import os
+
+    from presswear import jobs
+    out = str(tmp_path / "ingest")
+    stored = jobs.ingest_production(spark, small_dir, out_dir=out)
+    assert stored.count() == jobs.ingest_production(spark, small_dir).count()
+    assert any(p.startswith("equipment=") for p in os.listdir(os.path.join(out, "bookings")))
