@@ -82,7 +82,7 @@ def design_matrix(df: DataFrame, feature_cols: list[str], label: str = LABEL) ->
     return assembled.withColumn(label, F.col(label).cast("double"))
 
 
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 20_000
 
 
 def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
