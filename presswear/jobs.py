@@ -77,6 +77,17 @@ def ingest_production(spark: SparkSession, data_dir: str, start: str | None = No
     return bookings
 
 
+def quarantine_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw booking rows that cannot be ingested, with the reason (missing machine, unparsable date)."""
+    return cleaning.quarantine_bookings(_raw(spark, data_dir, "production"))
+
+
+def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine: raw rows, quarantined, exact repeats, duplicate-key rows dropped, bookings kept."""
+    return cleaning.ingest_report(_raw(spark, data_dir, "production")).select(
+        "equipment", "raw_rows", "quarantined", "repeated_rows", "distinct_rows", "bookings", "duplicate_key_rows")
+
+
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snaps(spark, data_dir).select(
         "equipment", "source_file", "snapshot_ts", "row_in_sheet", "last_swap", "prev_swap", "days_in_operation",

@@ -408,3 +408,35 @@ SELECT equipment, prod_date, order_id, product, qty_produced, qty_scrapped, qty_
        compound, kg_per_100, source_file, row_in_file
 FROM bookings
 WHERE compound IS NOT NULL AND kg_per_100 IS NOT NULL AND qty_produced IS NOT NULL AND qty_scrapped IS NOT NULL""")
+
+# Raw rows conformed (clean id, parsed date, trimmed compound) with their raw date text kept.
+CONFORMED_RAW_CTE = r"""
+conformed_raw AS (
+  SELECT upper(regexp_replace(resource, '^\s+|\s+$', '', 'g')) AS equipment,
+         coalesce(
+           CASE WHEN regexp_matches(prod_date, '^\d{4}-\d{2}-\d{2}([ T].*)?$')
+                THEN CAST(try_strptime(substr(prod_date, 1, 10), '%Y-%m-%d') AS DATE) END,
+           CASE WHEN regexp_matches(prod_date, '^\d{1,2}/\d{1,2}/\d{4}$')
+                THEN CAST(try_strptime(prod_date, '%d/%m/%Y') AS DATE) END) AS prod_date,
+         order_id, product, qty_produced, qty_scrapped, qty_reworked, unit_factor, unit,
+         regexp_replace(compound, '^\s+|\s+$', '', 'g') AS compound, kg_per_100, source_kind, source_file,
+         row_in_file, loaded_at, prod_date AS prod_date_text
+  FROM production)"""
+
+QUARANTINE_BOOKINGS_SQL = ("WITH " + CONFORMED_RAW_CTE + r"""
+SELECT source_file, row_in_file, source_kind, loaded_at, equipment, prod_date_text, order_id, product, qty_produced,
+       CASE WHEN equipment IS NULL THEN 'missing_machine' ELSE 'unparsable_date' END AS reason
+FROM conformed_raw WHERE equipment IS NULL OR prod_date IS NULL""")
+
+INGEST_REPORT_SQL = ("WITH " + CLEAN_BOOKINGS_CTE + "," + CONFORMED_RAW_CTE + r""",
+per_row AS (SELECT *, count(*) AS copies FROM conformed_raw GROUP BY ALL),
+exact AS (
+  SELECT equipment, sum(copies) AS raw_rows,
+         sum(CASE WHEN equipment IS NULL OR prod_date IS NULL THEN copies ELSE 0 END) AS quarantined,
+         sum(CASE WHEN equipment IS NOT NULL AND prod_date IS NOT NULL THEN copies - 1 ELSE 0 END) AS repeated_rows,
+         count(*) FILTER (WHERE equipment IS NOT NULL AND prod_date IS NOT NULL) AS distinct_rows
+  FROM per_row GROUP BY equipment),
+kept AS (SELECT equipment, count(*) AS bookings FROM bookings GROUP BY equipment)
+SELECT e.equipment, e.raw_rows, e.quarantined, e.repeated_rows, e.distinct_rows, coalesce(k.bookings, 0) AS bookings,
+       e.distinct_rows - coalesce(k.bookings, 0) AS duplicate_key_rows
+FROM exact e LEFT JOIN kept k ON k.equipment = e.equipment""")
