@@ -71,17 +71,19 @@ def fold(doc_id: Column, parts: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(parts)), F.lit(0)).cast("int")
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int, seed: int) -> list[tuple]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int, seed: int) -> list[tuple[str, object]]:
     """About ``per_label`` (text, label) rows of each value of ``label``, drawn by a hash of the id.
 
-    Rows without a text or label are left out. At most 1.5 times ``per_label`` rows of a label
-    come to the driver, however large the table is.
+    ``labels`` holds doc_id and the label. Rows without a text or label are left out. However large the
+    tables are, at most 1.5 times ``per_label`` rows of each value come to the driver.
     """
-    known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    labels = labels.select("doc_id", label).where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    counts = {r[0]: r[1] for r in labels.groupBy(label).count().collect()}
     if not counts:
         return []
-    share = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, 1.2 * per_label / n)))])
-    drawn = known.where(uniform(seed, F.col("doc_id")) < share[F.col(label)]).select("doc_id", "text", label)
-    rows = sorted(drawn.limit(int(1.5 * per_label) * len(counts)).collect(), key=lambda r: (r[0] is None, r[0], r[1]))
-    return [(r[1], r[2]) for r in rows]
+    share = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(1.2 * per_label / n))])
+    most = int(1.5 * per_label) * len(counts)
+    drawn = labels.where(uniform(seed, F.col("doc_id")) < share[F.col(label)]).limit(most)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    rows = texts.join(F.broadcast(drawn), "doc_id").limit(most).select("doc_id", "text", label).collect()
+    return [(r[1], r[2]) for r in sorted(rows)]
