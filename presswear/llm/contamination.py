@@ -26,6 +26,7 @@ REACH = 20  # words on either side of a window's rarest term in which the others
 GAP = REACH + 1  # positions left free after each document
 ITEM_BYTES = 4 << 20  # text of the test items looked up at once; further items are looked up in further blocks
 CANDIDATES = 1 << 20
+SHARD_BYTES = 3 << 20  # text of the documents in an index shard
 
 INDEX = "shard string, doc_ids array<long>, n_words array<int>, terms binary, list_starts binary, positions binary"
 FOUND = "shard string, at int, spans array<struct<first: int, last: int>>, items array<string>, near array<string>"
@@ -39,7 +40,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHARD_BYTES):
             numbers: dict[bytes, int] = {}
             terms: list[int] = []
             counts = []
