@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents so that small sources weigh more than their size."""
-    return mix_sources(docs).select(docs.columns)
+    return mix_sources(docs).select("record.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

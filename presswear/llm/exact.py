@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,24 +39,40 @@ def fingerprint(text: bytes, prime: int = PRIME, piece: int = PIECE) -> tuple[in
     return whole
 
 
-def fingerprints(docs: DataFrame, prime: int = PRIME, keep_text: bool = False) -> DataFrame:
-    """Per row: doc_id, n_bytes, print and sha256 of the text lower-cased in A-Z; the text itself if asked for."""
+def fingerprints(docs: DataFrame, prime: int = PRIME, wanted: Broadcast | None = None) -> DataFrame:
+    """Per row: doc_id, n_bytes, print and sha256 of the text lower-cased in A-Z.
+
+    With a bitmap of ``wanted`` prints, only rows that may have one of them, and with their text as ``body``.
+    """
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, print binary, sha256 string"
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.lower() for t in text_bytes(batch["text"])]  # of bytes: A-Z only
+            prints = [fingerprint(t, prime)[1].to_bytes(16, "big") for t in texts]
+            if wanted:
+                kept = [i for i, x in enumerate(prints) if wanted.value[int.from_bytes(x[13:], "big") >> 3] >> (x[15] & 7) & 1]
+                batch, texts, prints = batch.take(pa.array(kept, pa.int32())), [texts[i] for i in kept], [prints[i] for i in kept]
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_bytes": pa.array([len(t) for t in texts], pa.int64()),
-                "print": pa.array([fingerprint(t, prime)[1].to_bytes(16, "big") for t in texts], pa.binary()),
+                "print": pa.array(prints, pa.binary()),
                 "sha256": pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
             }
-            if keep_text:
+            if wanted:
                 columns["body"] = pa.array(texts, pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, schema + ", body binary" * keep_text)
+    return docs.select("doc_id", "text").mapInArrow(hashed, schema + ", body binary" * bool(wanted))
+
+
+def print_bitmap(prints: DataFrame) -> Broadcast:
+    """A bitmap of 2 MB, whatever the table's size, of the last 24 bits of the column ``print``."""
+    bits = F.conv(F.hex(F.substring("print", 14, 3)), 16, 10).cast("long")
+    whole = bytearray(1 << 21)
+    for part, bitmap in prints.groupBy((bits / 32768).cast("int")).agg(F.bitmap_construct_agg(bits % 32768)).collect():
+        whole[part * 4096:(part + 1) * 4096] = bitmap
+    return prints.sparkSession.sparkContext.broadcast(bytes(whole))
 
 
 def exact_duplicates(docs: DataFrame, prime: int = PRIME, piece: int = 1 << 20) -> DataFrame:
@@ -73,7 +90,7 @@ def exact_duplicates(docs: DataFrame, prime: int = PRIME, piece: int = 1 << 20)
 
     # Compare each suspect with the text that stays, piece by piece; the joins split a hot group.
     cut = F.expr(f"transform(sequence(0, cast(n_bytes div {piece} as int)), i -> substring(body, i * {piece} + 1, {piece}))")
-    pieces = fingerprints(docs, prime, keep_text=True).join(suspects, same).select(
+    pieces = fingerprints(docs, prime, print_bitmap(suspects)).join(suspects, same).select(
         *same, "sha256", (F.struct("doc_id", "sha256").eqNullSafe(F.col("first"))).alias("stays"),
         F.posexplode(cut).alias("at", "piece"))
     pieces = store(pieces, "suspect-pieces")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswear.llm.text import read, uniform
+from presswear.llm.text import read, store, uniform
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7,
@@ -29,7 +29,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, f
     else:
         given = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
         weight = F.coalesce(F.when(F.col("source").isNotNull(), given[F.col("source")]), F.lit(0.0))
-    by_source = by_source.withColumn("weight", weight)
+    by_source = store(by_source.withColumn("weight", weight), "source-sizes")
     whole = by_source.agg(F.sum("size").alias("all_sizes"), F.sum("weight").alias("all_weights"))
     share = F.col("weight") / F.col("all_weights")
     rates = by_source.crossJoin(F.broadcast(whole)).select(  # one row
@@ -47,24 +47,22 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, f
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7,
                 epochs: float = 1.0, seed: int = 30) -> DataFrame:
-    """The mixture: the columns of ``docs`` plus ``_copy`` (from 1) and ``_rate``, in a random global order.
+    """The mixture in a random global order: each copy as a struct ``record`` with its number ``copy`` and ``rate``.
 
     Repeated ids are repeated alike. Documents without text, source or id take part like any other;
     those that draw a count of 0 are absent from the mixture. An empty table gives an empty mixture.
     """
-    rates = repetition_rates(docs, weights, flatten, epochs).select(
-        F.col("source").alias("_source"), F.col("rate").alias("_rate"), F.col("cdf").alias("_cdf"))
-    drawn = uniform(seed, F.col("doc_id"))
-    copies = F.size(F.filter("_cdf", lambda c: c <= F.col("_u")))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "_copy")
+    rates = repetition_rates(docs, weights, flatten, epochs).select(F.col("source").alias("of"), "rate", "cdf")
+    copies = F.size(F.filter("cdf", lambda c: c <= F.col("drawn")))
+    place = F.xxhash64(F.lit(seed + 1), "record.doc_id", "copy")
     return (
-        docs.join(rates, docs["source"].eqNullSafe(rates["_source"]))
-        .withColumn("_u", drawn).withColumn("_copies", copies).where("_copies > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(*[docs[c] for c in docs.columns], "_copy", "_rate", place.alias("_place"))
-        .repartition("_place").sortWithinPartitions("_place").drop("_place"))
+        docs.select(F.struct(*docs.columns).alias("record"), uniform(seed, F.col("doc_id")).alias("drawn"))
+        .join(rates, F.col("record.source").eqNullSafe(F.col("of")))
+        .withColumn("copies", copies).where("copies > 0")
+        .select("record", "rate", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .withColumn("place", place).repartition("place").sortWithinPartitions("place").drop("place"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents mixed so that small sources weigh more than their size, one row per copy."""
-    return mix_sources(read(spark, data_dir, "documents")).withColumnsRenamed({"_copy": "copy", "_rate": "rate"})
+    return mix_sources(read(spark, data_dir, "documents")).select("record.*", "copy", "rate")

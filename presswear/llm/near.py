@@ -115,11 +115,11 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
     return out
 
 
-def compare(values: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, copies: np.ndarray,
+def compare(values: np.ndarray, sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray | None = None,
             threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
     """Copies of similar texts for each text, and the first text that it is linked to through any others.
 
-    Texts of side 1 are compared with those of side 0 only, or all with each other if there is one side.
+    Texts of side 1 are compared with those of side 0 only, or all with each other without sides.
     """
     n, need = len(sets), least_matches(threshold)
     links, first = np.zeros(n, np.int64), np.arange(n)
@@ -127,11 +127,8 @@ def compare(values: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, copie
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
     own = np.zeros(flat.max() + 1, bool)
-    two_sided = sides.min() != sides.max()
-    for i in range(n):
-        rest = np.flatnonzero(sides == 1) if two_sided else np.arange(i + 1, n)
-        if two_sided and sides[i]:
-            continue
+    for i in range(n) if sides is None else np.flatnonzero(sides == 0):
+        rest = np.arange(i + 1, n) if sides is None else np.flatnonzero(sides == 1)
         matches = np.zeros(len(rest), int)
         for step, least in enumerate(need):
             part = slice(step * STEP, (step + 1) * STEP)
@@ -166,10 +163,11 @@ def compare_unit(unit: pa.Table) -> pa.Table:
     values = np.frombuffer(b"".join(unit["minhash"].to_pylist()), np.uint32).reshape(-1, HASHES)
     sets = [np.frombuffer(s, np.uint64) for s in unit["shingles"].to_pylist()]
     sides, copies = unit["side"].to_numpy(), unit["copies"].to_numpy()
+    across = unit["low"][0] != unit["high"][0]
     hubs, links = [], []
     edges = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1).tolist(), len(names)]
     for a, b in zip(edges, edges[1:]):
-        found, first = compare(values[a:b], sets[a:b], sides[a:b], copies[a:b])
+        found, first = compare(values[a:b], sets[a:b], copies[a:b], sides[a:b] if across else None)
         links += found.tolist()
         hubs += [digests[a + i] for i in first]
     return pa.table({"digest": pa.array(digests, pa.binary()), "hub": pa.array(hubs, pa.binary()), "links": pa.array(links, pa.int64())})

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from presswear.llm.language import LanguageModel, fit_languages
 from presswear.llm.text import fold, labelled_sample, read, slices, text_bytes, words
 
-BUCKETS = 1 << 15
+BUCKETS = 1 << 18
 SIZE = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
@@ -149,7 +149,9 @@ def fit_toxicity(rows: list[tuple[str, int]], languages: LanguageModel, rounds:
                 gone += step ** 2
                 value -= rate * step / np.sqrt(gone)
             model.offset -= rate * error.sum()
+    model.embedding = model.embedding.astype(np.float32)
     model.thresholds = calibrate(model, [texts[i] for i in range(0, len(rows), 5)], toxic[::5])
+    model.known, model.responses = {}, None  # tasks remember their own words
     return model
 
 
