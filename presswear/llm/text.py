@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most`` bytes of text, or one longer text."""
     for batch in batches:
-        sizes = [len(x) for x in text_bytes(batch[column])]
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_pylist()
         start = total = 0
         for i, size in enumerate(sizes):
             if total and total + size > most:

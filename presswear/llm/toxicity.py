@@ -26,7 +26,7 @@ SIZE = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 BEGINNINGS = (4, 5, 6, 7, None)  # bytes of a word that are hashed together
-KNOWN_WORDS = 300_000  # words whose filter responses a task remembers
+KNOWN_WORDS = 100_000  # words whose filter responses a task remembers
 
 
 def pieces(word: bytes) -> list[int]:
