@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from presswear.operators import cleaning, cycles, profiling, reports, state, windows
 from presswear.plans import features, learners, models, prescription, runs, tracking
-from presswear.sources import sinks
+from presswear.sources import sinks, storage
 from presswear.sources.tables import read_table
 
 AS_OF = "2025-01-01"
@@ -494,19 +494,18 @@ def _store_path(spark: SparkSession, data_dir: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise ValueError("spark.checkpoint.dir must name a shared folder for the model store")
-    ident = [f"store-format-{models.STORE_FORMAT}", os.path.abspath(data_dir)]
+    ident = [f"store-format-{models.STORE_FORMAT}", data_dir]
     for name in MODEL_INPUTS:
         path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            st = os.stat(path)
-            ident.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+        if storage.exists(spark, path):
+            ident.append(f"{name}:{storage.stamp(spark, path)}")
     key = hashlib.sha1("|".join(ident).encode()).hexdigest()[:16]
     return os.path.join(base, "presswear-models", key)
 
 
 def _trained(spark: SparkSession, data_dir: str) -> tuple[models.ModelStore, DataFrame]:
     """A model store for the inputs (trained now if not stored yet) and its stored feature table."""
-    store = models.ModelStore(_store_path(spark, data_dir))
+    store = models.ModelStore(spark, _store_path(spark, data_dir))
     if not store.exists():
         ft = _feature_table(spark, data_dir)
         models.train_and_store(ft, features.selected_features(ft), store.path,

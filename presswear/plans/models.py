@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswear.operators.windows import running_sums
+from presswear.sources import storage
 
 LABEL = "days_to_maintenance"
 KEYS = ["equipment", "prod_date"]
@@ -34,7 +35,7 @@ SEED = 42
 TEST_SHARE = 0.2
 MODEL_NAMES = ["linear", "tree", "forest", "boosted"]
 # bumped whenever the layout of a model store changes
-STORE_FORMAT = 2
+STORE_FORMAT = 3
 
 
 def regressors(seed: int = SEED) -> dict:
@@ -92,8 +93,7 @@ def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     scheduling than in work; large inputs still spread over many tasks.
     """
     n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
-    return df.repartition(parts)
+    return df.repartition(max(1, -(-n // rows_per_partition)))
 
 
 def regression_metrics(scored: DataFrame, by: list[str], label: str = LABEL,
@@ -131,11 +131,12 @@ def score(models: dict[str, PipelineModel], data: DataFrame, keep: list[str]) ->
 class ModelStore:
     """Folder holding fitted models, the split, the feature names and the metrics of one training run."""
 
-    def __init__(self, path: str):
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
 
     def exists(self) -> bool:
-        return os.path.exists(os.path.join(self.path, "_COMPLETE"))
+        return storage.exists(self.spark, os.path.join(self.path, "meta.json"))
 
     def model(self, name: str) -> PipelineModel:
         return PipelineModel.load(os.path.join(self.path, "models", name))
@@ -144,8 +145,7 @@ class ModelStore:
         return {n: self.model(n) for n in self.meta()["models"]}
 
     def meta(self) -> dict:
-        with open(os.path.join(self.path, "meta.json")) as fh:
-            return json.load(fh)
+        return json.loads(storage.read_text(self.spark, os.path.join(self.path, "meta.json")))
 
     def split(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(os.path.join(self.path, "split"))
@@ -180,15 +180,9 @@ def train_and_store(features: DataFrame, feature_cols: list[str], path: str, see
     metrics.write.parquet(os.path.join(tmp, "metrics"))
     data.unpersist()
     meta = {"models": list(models), "features": feature_cols, "label": LABEL, "seed": seed}
-    with open(os.path.join(tmp, "meta.json"), "w") as fh:
-        json.dump(meta, fh)
-    open(os.path.join(tmp, "_COMPLETE"), "w").close()
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    try:
-        os.rename(tmp, path)
-    except OSError:
-        pass  # another run completed the same store first; this copy stays unused
-    store = ModelStore(path)
+    storage.write_text(spark, os.path.join(tmp, "meta.json"), json.dumps(meta))
+    storage.publish(spark, tmp, path)  # if another run completed the same store first, this copy stays unused
+    store = ModelStore(spark, path)
     if run_log:
         append_run_record(store.metrics(spark), run_log, step="train")
     return store
@@ -204,9 +198,7 @@ def append_run_record(metrics: DataFrame, run_log: str, step: str) -> None:
               "steps": {step: {"timestamp": now.isoformat(), "models": models, "best_model": best,
                                "best_mse": models[best]["mse"] if best else None,
                                "best_r2": models[best]["r2"] if best else None}}}
-    os.makedirs(run_log, exist_ok=True)
-    with open(os.path.join(run_log, f"{record['run_id']}.json"), "w") as fh:
-        json.dump(record, fh)
+    storage.write_text(metrics.sparkSession, os.path.join(run_log, f"{record['run_id']}.json"), json.dumps(record))
 
 
 def stored_test_rows(store: ModelStore, features: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@ per-machine booking store that takes deliveries idempotently."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswear.functions.columns import clean_id
+from presswear.sources import storage
 
 MACHINE_PREFIX = "RX-"
 
@@ -126,7 +125,7 @@ class MachineStore:
         self.path = path
 
     def read(self) -> DataFrame | None:
-        if not os.path.exists(self.path):
+        if not storage.exists(self.spark, self.path):
             return None
         return self.spark.read.parquet(self.path)
 

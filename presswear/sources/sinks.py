@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from presswear.sources import storage
+
 
 def write_versioned(df: DataFrame, base: str, label: str | None = None) -> str:
     """Write ``df`` as a new version folder under ``base`` and return its path.
@@ -21,8 +23,7 @@ def write_versioned(df: DataFrame, base: str, label: str | None = None) -> str:
     name = f"version={stamp}-{label or uuid.uuid4().hex[:8]}"
     target = os.path.join(base, name)
     df.write.mode("errorifexists").parquet(os.path.join(target, "data"))
-    with open(os.path.join(target, "_VERSION"), "w") as fh:
-        fh.write(stamp)
+    storage.write_text(df.sparkSession, os.path.join(target, "_VERSION"), stamp)
     return target
 
 

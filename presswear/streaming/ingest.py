@@ -1,7 +1,7 @@
 """Continuous ingest of production booking files.
 
 Files landing in a folder are read as a stream (no watermark: a booking delivered months late
-is still taken). Each micro-batch stores its distinct conformed rows, partitioned by machine,
+is still taken). Each micro-batch stores the rows not stored before, partitioned by machine,
 as one idempotent batch folder and logs its counts; the checkpoint records progress only
 after that. The booking table is the keep-first view over everything stored, so it equals
 the batch ingest of all files that have arrived, whatever order they came in.
@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from presswear.functions.columns import clean_id
 from presswear.operators.cleaning import conform_bookings, ingest_production
+from presswear.sources import storage
 from presswear.sources.tables import SCHEMAS
-from presswear.streaming.batches import read_batches, store_batch
+from presswear.streaming.batches import batch_path, read_batches, store_batch
 
 LOG_SCHEMA = "batch_id bigint, rows bigint, distinct_rows bigint, new_rows bigint, repeated_rows bigint, quarantined bigint"
 
@@ -32,10 +33,13 @@ def _log_dir(store: str) -> str:
     return os.path.join(store, "log")
 
 
-def stored_raw(spark: SparkSession, store: str) -> DataFrame | None:
-    """Every distinct raw booking row stored so far."""
+def stored_raw(spark: SparkSession, store: str, machines: list[str | None] | None = None,
+               leave_out: int | None = None) -> DataFrame | None:
+    """The raw booking rows stored so far, of some machines only and without one batch if asked for."""
     schema = T.StructType(list(SCHEMAS["production"].fields)).add("equipment", "string").add("batch", "long")
-    df = read_batches(spark, _store_dir(store), schema)
+    df = read_batches(spark, _store_dir(store), schema, leave_out=leave_out)
+    if df is not None and machines is not None:  # on the partition column, so other machines' files are not read
+        df = df.where(F.col("equipment").isin([m for m in machines if m]) | F.col("equipment").isNull())
     return None if df is None else df.drop("equipment", "batch")
 
 
@@ -56,21 +60,21 @@ def batch_log(spark: SparkSession, store: str) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Store one micro-batch idempotently and log its counts."""
     spark = batch.sparkSession
-    if os.path.exists(os.path.join(_log_dir(store), f"batch={batch_id:012d}")):
+    if storage.exists(spark, batch_path(_log_dir(store), batch_id)):
         return
     cols = list(SCHEMAS["production"].fieldNames())
     rows = batch.select(*cols)
     distinct = rows.dropDuplicates(cols).withColumn("equipment", clean_id("resource")).cache()
     conformed = conform_bookings(distinct)
     quarantined = conformed.where(F.col("equipment").isNull() | F.col("prod_date").isNull()).count()
-    previous = stored_raw(spark, store)
+    # Of the machines in the batch; without this batch, which a run that stopped here may have stored.
+    machines = [r[0] for r in distinct.select("equipment").distinct().collect()]
+    previous = stored_raw(spark, store, machines, leave_out=batch_id)
+    new = distinct
     if previous is not None:
-        new_rows = distinct.select(*cols).join(previous, [distinct[c].eqNullSafe(previous[c]) for c in cols],
-                                               "left_anti").count()
-    else:
-        new_rows = distinct.count()
-    n_rows, n_distinct = rows.count(), distinct.count()
-    store_batch(distinct, _store_dir(store), batch_id, partition_by=["equipment"])
+        new = distinct.join(previous, [distinct[c].eqNullSafe(previous[c]) for c in cols], "left_anti")
+    n_rows, n_distinct, new_rows = rows.count(), distinct.count(), new.count()
+    store_batch(new, _store_dir(store), batch_id, partition_by=["equipment"])
     log = spark.createDataFrame([(batch_id, n_rows, n_distinct, new_rows, n_rows - n_distinct, quarantined)], LOG_SCHEMA)
     store_batch(log.coalesce(1), _log_dir(store), batch_id)
     distinct.unpersist()

@@ -80,3 +80,37 @@ def test_ingest_writes_partitioned_table(spark, small_dir, tmp_path):
     stored = jobs.ingest_production(spark, small_dir, out_dir=out)
     assert stored.count() == jobs.ingest_production(spark, small_dir).count()
     assert any(p.startswith("equipment=") for p in os.listdir(os.path.join(out, "bookings")))
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_stores_work_on_plain_paths_and_uris(spark, tmp_path, scheme):
+    from presswear.sources import storage
+    from presswear.streaming.batches import read_batches, store_batch
+    root = f"{scheme}{tmp_path}"
+    df = spark.range(3)
+    assert store_batch(df, f"{root}/stream", 7) and not store_batch(df, f"{root}/stream", 7)
+    assert read_batches(spark, f"{root}/stream").count() == 3
+    assert read_batches(spark, f"{root}/stream", leave_out=7) is None and read_batches(spark, f"{root}/none") is None
+    rows = spark.createDataFrame([("RX-1", 1)], "equipment string, order_id int")
+    store = tracking.MachineStore(spark, f"{root}/machines")
+    store.append(rows)
+    store.append(rows)
+    assert store.read().count() == 1
+    storage.write_text(spark, f"{root}/note", "ä")
+    assert storage.read_text(spark, f"{root}/note") == "ä"
+    with pytest.raises(Exception):
+        storage.publish(spark, f"{root}/missing", f"{root}/final")
+
+
+def test_ingest_stores_redelivered_rows_once(spark, small_dir, tmp_path):
+    from presswear.sources.tables import read_table
+    from presswear.streaming import ingest
+    store, batch = f"file://{tmp_path}/store", read_table(spark, small_dir, "production").limit(300).cache()
+    distinct = batch.distinct().count()
+    ingest.process_batch(batch, 0, store)
+    # A run that stopped after storing batch 1 and before logging it, then a replay of that batch.
+    ingest.store_batch(spark.createDataFrame([], batch.schema).withColumn("equipment", F.lit("RX-1")), f"{store}/rows", 1, ["equipment"])
+    ingest.process_batch(batch, 1, store)
+    log = {r["batch_id"]: r["new_rows"] for r in ingest.batch_log(spark, store).collect()}
+    assert log == {0: distinct, 1: 0}
+    assert ingest.stored_raw(spark, store).count() == distinct
