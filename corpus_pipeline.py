@@ -8,17 +8,23 @@ stores the result of every stage in the shared checkpoint folder and hands it to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswear.llm.contamination import build_index, search_index
 from presswear.llm.mixing import mix_sources
 from presswear.llm.near import near_duplicates
 from presswear.llm.sharding import assign_shards
-from presswear.llm.text import numbered, read, store
+from presswear.llm.text import read, store
 from presswear.llm.toxicity import learn_toxicity, score_toxicity
 
 SHARDS = 40
+KEY = "_row_key"
+
+
+def row_key() -> Column:
+    """Tells rows apart whose ids repeat or are missing; rows that repeat id and text have one key."""
+    return F.xxhash64("doc_id", "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,19 +34,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
-    rows = numbered(docs)
-    others = store(near_duplicates(rows, "_row").where("_row != class_id").select("_row"), "near-duplicates")
-    return rows.join(others, "_row", "left_anti").select(docs.columns)
+    """Keep one document of each class of near duplicates, and one of rows that repeat id and text."""
+    rows = docs.withColumn(KEY, row_key())
+    classes = store(near_duplicates(rows, KEY).where("links > 0").groupBy(KEY).agg(
+        F.first("class_id").alias("class_id"), F.count("*").alias("n")), "near-duplicates")
+    repeated = classes.where(f"{KEY} = class_id AND n > 1").select(KEY)
+    single = rows.join(classes.where(f"{KEY} != class_id OR n > 1").select(KEY), KEY, "left_anti")
+    return single.unionByName(rows.join(repeated, KEY, "left_semi").dropDuplicates([KEY])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents without any exact passage of a benchmark item."""
-    rows = numbered(docs)
-    index = store(build_index(rows.select(F.col("_row").alias("doc_id"), "text")), "postings")
+    rows = docs.withColumn(KEY, row_key())
+    index = store(build_index(rows.select(F.col(KEY).alias("doc_id"), "text")), "postings")
     found = search_index(index, read(spark, data_dir, "benchmark")).where("size(spans) > 0")
-    found = store(found.select(F.col("doc_id").alias("_row")), "contaminated")
-    return rows.join(found, "_row", "left_anti").select(docs.columns)
+    found = store(found.select(F.col("doc_id").alias(KEY)).distinct(), "contaminated")
+    return rows.join(found, KEY, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -88,8 +88,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     rows = texts.join(F.broadcast(drawn), "doc_id").limit(most).select("doc_id", "text", label).collect()
     return [(r[1], r[2]) for r in sorted(rows)]
-
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """The rows stored with a number of their own in ``_row``, as ids may repeat or be missing."""
-    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")

@@ -224,3 +224,6 @@ def test_pipeline_stages_take_odd_rows(spark, docs, empty, small_dir):
         assert stage(spark, empty, small_dir).count() == 0
         got = stage(spark, docs, small_dir)
         assert set(docs.columns) <= set(got.columns) and got.count() > 0, name
+        if name == "near_duplicates":  # of two equal rows and a near copy one stays, texts without words all do
+            assert Counter(r["doc_id"] for r in got.collect() if r["doc_id"] in (0, 1, 2, 3, 6, 7)) in (
+                {0: 1, 1: 1, 2: 1, 3: 2, 6: 1}, {0: 1, 1: 1, 2: 1, 3: 2, 7: 1})
