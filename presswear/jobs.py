@@ -9,16 +9,21 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswear.operators import cleaning, cycles, profiling, reports, state, windows
 from presswear.plans import features, learners, models, prescription, runs, tracking
-from presswear.sources import sinks, storage
+from presswear.session import checkpoint_dir
+from presswear.sources import deliveries, sinks, storage, workbooks
 from presswear.sources.tables import read_table
 
 AS_OF = "2025-01-01"
+SNAPSHOT_COLUMNS = ["equipment", "source_file", "snapshot_ts", "row_in_sheet", "last_swap", "prev_swap",
+                    "days_in_operation", "cyl_max", "cyl_min", "screw_max", "screw_min", "cyl_amplitude",
+                    "screw_amplitude"]
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,6 +82,52 @@ def ingest_production(spark: SparkSession, data_dir: str, start: str | None = No
     return bookings
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ingest_booking_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The unified booking table of all delivered CSV files and inbox workbooks.
+
+    ``out_dir`` (a new folder in the shared checkpoint location if not given) receives the decoded
+    ``records``, the ``files`` with their rows, columns or error, the ``quarantine`` of rows without machine
+    or valid date, and the ``bookings`` partitioned by machine.
+    """
+    out = out_dir or _new_folder(spark, "booking-files")
+    deliveries.read_booking_files(_raw(spark, data_dir, "raw_files")).write.parquet(f"{out}/records")
+    records = spark.read.schema(workbooks.RECORDS).parquet(f"{out}/records")
+    workbooks.file_status(records).write.parquet(f"{out}/files")
+    raw = deliveries.delivered_bookings(records)
+    cleaning.quarantine_bookings(raw).write.parquet(f"{out}/quarantine")
+    bookings = cleaning.ingest_production(raw)
+    cleaning.write_bookings(bookings, f"{out}/bookings")
+    stored = spark.read.schema(bookings.schema).parquet(f"{out}/bookings")
+    # A partition's name can't be the empty text; it reads back as null, which no booking has.
+    return stored.withColumn("equipment", F.coalesce("equipment", F.lit(""))).select(*cleaning.BOOKING_COLUMNS)
+
+
+def ingest_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed machine snapshots of all delivered wear-survey workbooks.
+
+    ``out_dir`` (a new folder in the shared checkpoint location if not given) receives the decoded ``records``
+    and the ``files`` with the rows read, rows kept and unparsable dates, or the error.
+    """
+    out = out_dir or _new_folder(spark, "survey-files")
+    deliveries.read_survey_files(_raw(spark, data_dir, "raw_files")).write.parquet(f"{out}/records")
+    records = spark.read.schema(workbooks.RECORDS).parquet(f"{out}/records")
+    raw = deliveries.delivered_snapshots(records)
+    files = records.where("row_in_file IS NULL").select(
+        F.substring_index("path", "/", -1).alias("source_file"), F.col("modified").alias("snapshot_ts"), "error")
+    files.join(cleaning.snapshot_read_report(raw), ["source_file", "snapshot_ts"], "left").write.parquet(f"{out}/files")
+    return cleaning.clean_snapshots(raw).select(*SNAPSHOT_COLUMNS)
+
+
+def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of every row of all delivered workbooks, and one row per workbook with its size or error."""
+    files = _raw(spark, data_dir, "raw_files").where(F.lower("path").endswith(".xlsx"))
+    return workbooks.decode_files(files)
+
+
 def quarantine_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw booking rows that cannot be ingested, with the reason (missing machine, unparsable date)."""
     return cleaning.quarantine_bookings(_raw(spark, data_dir, "production"))
@@ -89,9 +140,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _snaps(spark, data_dir).select(
-        "equipment", "source_file", "snapshot_ts", "row_in_sheet", "last_swap", "prev_swap", "days_in_operation",
-        "cyl_max", "cyl_min", "screw_max", "screw_min", "cyl_amplitude", "screw_amplitude")
+    return _snaps(spark, data_dir).select(*SNAPSHOT_COLUMNS)
 
 
 def clean_preventives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +250,11 @@ def machine_wear_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.machine_wear_measures(_state(spark, data_dir))
 
 
+def wear_limit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each machine's cylinder and screw reach their critical wear, so that parts can be ordered in time."""
+    return state.wear_limit_forecast(_latest(spark, data_dir))
+
+
 def booking_wear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _booking_wear(spark, data_dir).select(
         *KEY, "cyl_wear", "screw_wear", "cyl_amplitude", "screw_amplitude", "cyl_rate", "screw_rate",
@@ -558,6 +612,12 @@ def regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.residuals(scored)
 
 
+def forecast_band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model's forecast falls into the right horizon band on the held-out rows."""
+    _, scored = _test_scores(spark, data_dir)
+    return models.band_confusion(scored)
+
+
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ft = _feature_table(spark, data_dir)
     return models.design_matrix(ft, features.selected_features(ft)).select(*models.KEYS, models.LABEL, "features")
@@ -607,11 +667,8 @@ def resolve_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest of the input tables themselves, by category."""
-    sources = {"production": os.path.join(data_dir, "production.parquet"),
-               "snapshots": os.path.join(data_dir, "snapshots.parquet"),
-               "schedule": os.path.join(data_dir, "preventives.parquet")}
-    return tracking.build_file_manifest(spark, sources)
+    """Listing of all delivered files with their content hash, the change detector's input."""
+    return tracking.build_file_manifest(_raw(spark, data_dir, "raw_files"), _raw(spark, data_dir, "file_manifest"))
 
 
 def split_by_machine_append(spark: SparkSession, data_dir: str) -> DataFrame:

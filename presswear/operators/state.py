@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswear.operators.cleaning import BOOKING_KEY
@@ -64,14 +64,18 @@ def label_days_to_maintenance(bookings: DataFrame, state: DataFrame,
             .where(F.col("days_to_maintenance") >= 0).drop("swap_date", "interval_days"))
 
 
-def machine_wear_measures(state: DataFrame) -> DataFrame:
-    """Signed wear, amplitudes, wear rates and the combined 0-100 wear index per machine."""
+def signed_wear() -> tuple[Column, Column]:
+    """Wear in mm of cylinder and screw; null without both readings, 0 if the reading used is 0."""
     both_cyl = F.col("cyl_max").isNotNull() & F.col("cyl_min").isNotNull()
     both_screw = F.col("screw_max").isNotNull() & F.col("screw_min").isNotNull()
-    cyl_wear = F.when(both_cyl, F.when(F.col("cyl_max") == 0, F.lit(0.0))
-                      .otherwise(F.col("cyl_max") - F.lit(NOMINAL_MM)))
-    screw_wear = F.when(both_screw, F.when(F.col("screw_min") == 0, F.lit(0.0))
-                        .otherwise(F.lit(NOMINAL_MM) - F.col("screw_min")))
+    return (F.when(both_cyl, F.when(F.col("cyl_max") == 0, F.lit(0.0)).otherwise(F.col("cyl_max") - F.lit(NOMINAL_MM))),
+            F.when(both_screw, F.when(F.col("screw_min") == 0, F.lit(0.0))
+                   .otherwise(F.lit(NOMINAL_MM) - F.col("screw_min"))))
+
+
+def machine_wear_measures(state: DataFrame) -> DataFrame:
+    """Signed wear, amplitudes, wear rates and the combined 0-100 wear index per machine."""
+    cyl_wear, screw_wear = signed_wear()
     interval = F.col("interval_days")
 
     def rate(w):
@@ -83,8 +87,8 @@ def machine_wear_measures(state: DataFrame) -> DataFrame:
     out = state.select(
         "equipment", "interval_days",
         cyl_wear.alias("cyl_wear"), screw_wear.alias("screw_wear"),
-        F.when(both_cyl, F.col("cyl_max") - F.col("cyl_min")).alias("cyl_amplitude"),
-        F.when(both_screw, F.col("screw_max") - F.col("screw_min")).alias("screw_amplitude"),
+        (F.col("cyl_max") - F.col("cyl_min")).alias("cyl_amplitude"),
+        (F.col("screw_max") - F.col("screw_min")).alias("screw_amplitude"),
     )
     return out.select(
         "equipment", "cyl_wear", "screw_wear", "cyl_amplitude", "screw_amplitude",
@@ -94,6 +98,29 @@ def machine_wear_measures(state: DataFrame) -> DataFrame:
     )
 
 
+def wear_limit_forecast(latest: DataFrame) -> DataFrame:
+    """When cylinder and screw reach their critical wear at the mean rate since the last swap.
+
+    ``latest`` is the newest survey row of each machine. A part without wear or running days has no forecast.
+    """
+    run_days = F.datediff(F.to_date("snapshot_ts"), "last_swap")
+    parts = [F.struct(F.lit(name).alias("component"), wear.alias("wear_mm"), F.lit(limit).alias("limit_mm"),
+                      F.when((wear > 0) & (run_days > 0), F.lit(limit) * run_days / wear).alias("limit_days"))
+             for name, wear, limit in zip(("cylinder", "screw"), signed_wear(), (CYL_FULL_WEAR_MM, SCREW_FULL_WEAR_MM))]
+    both = latest.select("equipment", "last_swap", run_days.alias("run_days"), F.array(*parts).alias("parts"))
+    first = F.array_min(F.filter("parts.limit_days", lambda d: d.isNotNull()))
+    rows = both.select("equipment", "last_swap", "run_days", first.alias("first"),
+                       (F.col("parts")[0]["limit_days"] == first).alias("cylinder_first"), F.explode("parts").alias("p"))
+    days = F.round("p.limit_days")
+    in_calendar = days <= F.datediff(F.lit("9999-12-31").cast("date"), "last_swap")
+    is_first = F.when(F.col("p.component") == "cylinder", F.col("cylinder_first")).otherwise(
+        ~F.coalesce("cylinder_first", F.lit(False)) & F.col("first").isNotNull())
+    return rows.select(
+        "equipment", "p.component", "p.wear_mm", "p.limit_mm", "run_days", "p.limit_days",
+        F.when(in_calendar, F.date_add("last_swap", days.cast("int"))).alias("limit_date"),
+        (F.col("p.wear_mm") >= F.col("p.limit_mm")).alias("at_limit"), F.coalesce(is_first, F.lit(False)).alias("comes_first"))
+
+
 def fill_with_median(df: DataFrame, cols: list[str], as_int: bool = False) -> DataFrame:
     """Replace nulls by the column's exact median over all rows (0 if all null).
 
@@ -287,6 +314,25 @@ SELECT equipment, prod_date, order_id, product, qty_produced, days_to_maintenanc
 
 MACHINE_WEAR_MEASURES_SQL = "WITH " + _state_cte() + "\nSELECT * FROM measures"
 
+WEAR_LIMIT_FORECAST_SQL = ("WITH " + _state_cte() + r""",
+parts AS (
+  SELECT equipment, last_swap, CAST(CAST(snapshot_ts AT TIME ZONE 'UTC' AS DATE) - last_swap AS INTEGER) AS run_days,
+         'cylinder' AS component, 0.6::DOUBLE AS limit_mm,
+         CASE WHEN cyl_min IS NOT NULL THEN CASE WHEN cyl_max = 0 THEN 0 ELSE cyl_max - 20 END END AS wear_mm
+  FROM latest
+  UNION ALL
+  SELECT equipment, last_swap, CAST(CAST(snapshot_ts AT TIME ZONE 'UTC' AS DATE) - last_swap AS INTEGER),
+         'screw', 2, CASE WHEN screw_max IS NOT NULL THEN CASE WHEN screw_min = 0 THEN 0 ELSE 20 - screw_min END END
+  FROM latest),
+timed AS (SELECT *, CASE WHEN wear_mm > 0 AND run_days > 0 THEN limit_mm * run_days / wear_mm END AS limit_days FROM parts)
+SELECT equipment, component, wear_mm, limit_mm, run_days, limit_days,
+       CASE WHEN round(limit_days) <= DATE '9999-12-31' - last_swap
+            THEN last_swap + CAST(round(limit_days) AS INTEGER) END AS limit_date,
+       wear_mm >= limit_mm AS at_limit,
+       limit_days IS NOT NULL AND row_number() OVER (PARTITION BY equipment ORDER BY limit_days NULLS LAST, component) = 1
+         AS comes_first
+FROM timed""")
+
 BOOKING_WEAR_FEATURES_SQL = "WITH " + _state_cte() + "\nSELECT * FROM booking_wear"
 
 DAYS_SINCE_SWAPS_SQL = "WITH " + _state_cte() + "\nSELECT * FROM days_since"

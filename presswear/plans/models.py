@@ -107,6 +107,27 @@ def regression_metrics(scored: DataFrame, by: list[str], label: str = LABEL,
     return agg.select(*by, r2.alias("r2"), "mse", "mae", F.sqrt("mse").alias("rmse"), "rows")
 
 
+def band_confusion(scored: DataFrame, edges: tuple[float, float] = (100, 200)) -> DataFrame:
+    """Actual against forecast horizon band of every model, with the share of rows whose bands agree.
+
+    Bands are right-closed: short up to the first edge, medium up to the second, long above it. Each
+    model has all nine cells, empty ones with count 0.
+    """
+    names = ("short", "medium", "long")
+
+    def band(days: str) -> Column:
+        return F.when(F.col(days) <= edges[0], names[0]).when(F.col(days) <= edges[1], names[1]).otherwise(names[2])
+
+    counts = scored.groupBy("model", band(LABEL).alias("actual"), band("prediction").alias("predicted")).agg(
+        F.count("*").alias("count"))
+    hits = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0))
+    cells = counts.groupBy("model").agg((hits / F.sum("count")).alias("accuracy"))
+    for column in ("actual", "predicted"):
+        cells = cells.withColumn(column, F.explode(F.array(*map(F.lit, names))))
+    return cells.join(counts, ["model", "actual", "predicted"], "left").select(
+        "model", "actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "accuracy")
+
+
 def fit_models(train: DataFrame, estimators: dict, parallelism: int = 4) -> dict[str, PipelineModel]:
     """Fit each estimator as a one-stage pipeline, several at a time."""
     def fit(item):

@@ -12,23 +12,20 @@ from presswear.sources import storage
 MACHINE_PREFIX = "RX-"
 
 
-def build_file_manifest(spark: SparkSession, sources: dict[str, str], scan_ts: str | None = None) -> DataFrame:
-    """Category, name, path, size, modification time and MD5 of every file under each source glob.
+def build_file_manifest(files: DataFrame, listings: DataFrame, scan_ts: str | None = None) -> DataFrame:
+    """Category (the folder), name, path, size, time and MD5 of every file in ``files`` (path, modified, content).
 
-    Files are read and hashed by the executors (``binaryFile``); one file must fit in a task.
+    A file that an earlier listing names with the same path, size and time keeps the hash given there
+    and is not hashed again.
     """
-    frames = []
-    for category, pattern in sources.items():
-        files = spark.read.format("binaryFile").load(pattern)
-        frames.append(files.select(
-            F.lit(category).alias("category"), F.element_at(F.split("path", "/"), -1).alias("name"), "path",
-            F.md5("content").alias("hash"), F.col("length").alias("size"),
-            F.col("modificationTime").alias("modified")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    found = files.select("path", "modified", F.octet_length("content").cast("long").alias("size"), "content")
+    same = ["path", "modified", "size"]
+    known = listings.groupBy(*same).agg(F.max_by("hash", "scan_ts").alias("known"))
     ts = F.lit(scan_ts).cast("timestamp") if scan_ts else F.current_timestamp()
-    return out.select(ts.alias("scan_ts"), "category", "name", "path", "hash", "size", "modified")
+    return found.join(known, same, "left").select(
+        ts.alias("scan_ts"), F.element_at(F.split("path", "/"), -2).alias("category"),
+        F.substring_index("path", "/", -1).alias("name"), "path",
+        F.coalesce("known", F.md5("content")).alias("hash"), "size", "modified")
 
 
 def detect_input_changes(manifest: DataFrame) -> DataFrame:

@@ -94,6 +94,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("size", T.LongType()),
         T.StructField("modified", T.TimestampType()),
     ]),
+    # input files as they were delivered
+    "raw_files": T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("modified", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
 }
 
 
