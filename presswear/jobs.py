@@ -68,6 +68,14 @@ def _booking_wear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning ------------------------------------------------------------------------
 
+def _stored_bookings(bookings: DataFrame, path: str) -> DataFrame:
+    """Write the booking table partitioned by machine and read it back with the same types."""
+    cleaning.write_bookings(bookings, path)
+    stored = bookings.sparkSession.read.schema(bookings.schema).parquet(path)
+    # A partition's name can't be the empty text; it reads back as null, which no booking has.
+    return stored.withColumn("equipment", F.coalesce("equipment", F.lit(""))).select(*cleaning.BOOKING_COLUMNS)
+
+
 def ingest_production(spark: SparkSession, data_dir: str, start: str | None = None,
                       end: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Unified booking table; with ``out_dir`` it is also written there, partitioned by machine,
@@ -75,10 +83,9 @@ def ingest_production(spark: SparkSession, data_dir: str, start: str | None = No
     raw = _raw(spark, data_dir, "production")
     bookings = cleaning.ingest_production(raw, start, end)
     if out_dir:
-        cleaning.write_bookings(bookings, os.path.join(out_dir, "bookings"))
         cleaning.quarantine_bookings(raw).write.parquet(os.path.join(out_dir, "quarantine"))
         cleaning.ingest_report(raw).write.parquet(os.path.join(out_dir, "report"))
-        return spark.read.parquet(os.path.join(out_dir, "bookings")).select(*cleaning.BOOKING_COLUMNS)
+        return _stored_bookings(bookings, os.path.join(out_dir, "bookings"))
     return bookings
 
 
@@ -100,10 +107,7 @@ def ingest_booking_files(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = deliveries.delivered_bookings(records)
     cleaning.quarantine_bookings(raw).write.parquet(f"{out}/quarantine")
     bookings = cleaning.ingest_production(raw)
-    cleaning.write_bookings(bookings, f"{out}/bookings")
-    stored = spark.read.schema(bookings.schema).parquet(f"{out}/bookings")
-    # A partition's name can't be the empty text; it reads back as null, which no booking has.
-    return stored.withColumn("equipment", F.coalesce("equipment", F.lit(""))).select(*cleaning.BOOKING_COLUMNS)
+    return _stored_bookings(bookings, f"{out}/bookings")
 
 
 def ingest_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

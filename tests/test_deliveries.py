@@ -121,3 +121,10 @@ def test_band_edges(spark):
     assert len(rows) == 18 and {r["accuracy"] for r in rows} == {0.5, 1.0}
     assert got == {("m", "short", "medium"): 1, ("m", "medium", "medium"): 1, ("m", "medium", "long"): 1,
                    ("m", "short", "short"): 1, ("n", "long", "long"): 1}
+
+
+def test_stored_machine_ids_stay_text(spark, tmp_path):
+    files = delivered(spark, {"production/0012.csv": b"prod_date\n2024-01-05\n", "production/0013.csv": b"prod_date\n2024-01-05\n"})
+    files.write.parquet(str(tmp_path / "raw_files.parquet"))
+    bookings = jobs.ingest_booking_files(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r["equipment"] for r in bookings.collect()} == {"0012", "0013"}
