@@ -2,9 +2,8 @@
 
 Column statistics are computed as one wide aggregate per table (a single pass with partial
 aggregation, no row expansion); per-value statistics read one column at a time so Parquet
-column pruning keeps each pass narrow. Exact quantiles use Spark's ``percentile``, which
-interpolates at p x (n - 1) like the plant's reports; its buffer grows with distinct values,
-not rows.
+column pruning keeps each pass narrow. Quantiles are exact and interpolate at p x (n - 1) like
+the plant's reports.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswear.functions.columns import mass_kg
+from presswear.operators.percentiles import exact_percentiles
 
 NUMERIC_COLUMNS = ["qty_produced", "qty_scrapped", "qty_reworked", "unit_factor", "kg_per_100"]
 TEXT_COLUMNS = ["equipment", "product", "unit", "compound", "source_kind"]
@@ -30,7 +30,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def _stat_fields(c: str, i: int) -> list[Column]:
     x = F.col(c).cast("double")
     return [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"), F.percentile(x, QUARTILES).alias(f"q{i}"), F.max(x).alias(f"max{i}")]
+            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+
+
+def _quartiles(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
+    return exact_percentiles(df, {f"q{i}": F.col(c) for i, c in enumerate(cols)}, QUARTILES, by)
 
 
 def _stat_struct(c: str, i: int) -> Column:
@@ -44,6 +48,7 @@ def describe_numeric(df: DataFrame, cols: list[str] = NUMERIC_COLUMNS) -> DataFr
     """Count, mean, sample deviation, min, quartiles, max and null count per numeric column."""
     fields = [f for i, c in enumerate(cols) for f in _stat_fields(c, i)]
     wide = df.agg(*fields, *[F.count_if(F.col(c).isNull()).alias(f"nulls{i}") for i, c in enumerate(cols)])
+    wide = wide.crossJoin(F.broadcast(_quartiles(df, cols)))  # one row
     rows = F.array(*[F.struct(*[_stat_struct(c, i)[k] for k in
                                 ("column", "count", "mean", "std", "min", "q1", "median", "q3", "max")],
                               F.col(f"nulls{i}").alias("nulls")) for i, c in enumerate(cols)])
@@ -54,6 +59,7 @@ def describe_by_machine(df: DataFrame, cols: list[str] = ("qty_produced", "kg_pe
     """The same statistics per machine for the given columns."""
     cols = list(cols)
     wide = df.groupBy("equipment").agg(*[f for i, c in enumerate(cols) for f in _stat_fields(c, i)])
+    wide = wide.join(_quartiles(df, cols, ["equipment"]), "equipment", "left")
     return wide.select("equipment", F.inline(F.array(*[_stat_struct(c, i) for i, c in enumerate(cols)])))
 
 
@@ -110,7 +116,7 @@ def box_stats(df: DataFrame, col: str = "qty_produced", by: str = "equipment") -
     """Quartiles, whiskers within 1.5 IQR and outlier count per group."""
     x = F.col(col)
     vals = df.where(x.isNotNull())
-    q = vals.groupBy(by).agg(F.percentile(x, QUARTILES).alias("q"))
+    q = exact_percentiles(vals, {"q": x}, QUARTILES, [by])
     q = q.select(by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - F.lit(1.5) * F.col("iqr")
@@ -141,11 +147,10 @@ def cumulative_distribution(df: DataFrame, col: str = "kg_per_100", block_scale:
 
 def outlier_columns(df: DataFrame, cols: list[str] = NUMERIC_COLUMNS, threshold: float = 0.05) -> DataFrame:
     """Values strictly outside the 1.5 IQR fences per column; flag columns above ``threshold`` of rows."""
-    qs = df.agg(F.count(F.lit(1)).alias("__rows"),
-                *[F.percentile(F.col(c).cast("double"), [0.25, 0.75]).alias(f"q{i}") for i, c in enumerate(cols)])
+    qs = df.agg(F.count(F.lit(1)).alias("__rows")).crossJoin(F.broadcast(_quartiles(df, cols)))
     fences = qs.select("__rows", *[x for i, _ in enumerate(cols) for x in (
-        (F.col(f"q{i}")[0] - F.lit(1.5) * (F.col(f"q{i}")[1] - F.col(f"q{i}")[0])).alias(f"lo{i}"),
-        (F.col(f"q{i}")[1] + F.lit(1.5) * (F.col(f"q{i}")[1] - F.col(f"q{i}")[0])).alias(f"hi{i}"))])
+        (F.col(f"q{i}")[0] - F.lit(1.5) * (F.col(f"q{i}")[2] - F.col(f"q{i}")[0])).alias(f"lo{i}"),
+        (F.col(f"q{i}")[2] + F.lit(1.5) * (F.col(f"q{i}")[2] - F.col(f"q{i}")[0])).alias(f"hi{i}"))])
     j = df.crossJoin(F.broadcast(fences))
     counted = j.groupBy("__rows", *[f"{p}{i}" for i in range(len(cols)) for p in ("lo", "hi")]).agg(
         *[F.count_if((F.col(c) < F.col(f"lo{i}")) | (F.col(c) > F.col(f"hi{i}"))).alias(f"o{i}")
@@ -225,14 +230,15 @@ def quantile_bands(df: DataFrame, q: int = 4) -> DataFrame:
     """Right-closed quantile bands of pieces produced, with the mass consumption of each band."""
     v = df.where(F.col("qty_produced").isNotNull() & F.col("kg_per_100").isNotNull()).withColumn("mass", mass_kg())
     probs = [i / q for i in range(q + 1)]
-    edges = v.agg(F.percentile("qty_produced", probs).alias("e"))
+    edges = exact_percentiles(v, {"e": F.col("qty_produced")}, probs)
     x = F.col("qty_produced")
     band = F.lit(q)
     for i in range(q - 1, 0, -1):
         band = F.when(x <= F.col("e")[i], F.lit(i)).otherwise(band)
     banded = v.crossJoin(F.broadcast(edges)).withColumn("band", band)
-    agg = banded.groupBy("band").agg(F.count(F.lit(1)).alias("rows"), F.avg("mass").alias("mass_mean"),
-                                     F.median("mass").alias("mass_median"))
+    medians = exact_percentiles(banded, {"m": F.col("mass")}, [0.5], ["band"])
+    agg = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("rows"), F.avg("mass").alias("mass_mean"))
+           .join(medians.select("band", F.col("m")[0].alias("mass_median")), "band", "left"))
     spine = edges.select(F.posexplode(F.slice("e", 1, q)).alias("p", "lo"), "e").select(
         (F.col("p") + 1).alias("band"), "lo", F.element_at("e", F.col("p") + 2).alias("hi"))
     return (spine.join(agg, "band", "left")
