@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from presswear.operators import cleaning, cycles, profiling, reports, state, windows
 from presswear.plans import features, learners, models, prescription, runs, tracking
-from presswear.session import checkpoint_dir
+from presswear.session import checkpoint_dir, cut_lineage
 from presswear.sources import deliveries, sinks, storage, workbooks
 from presswear.sources.tables import read_table
 
 AS_OF = "2025-01-01"
+# raised whenever cleaning gives other bookings for the same raw table
+BOOKINGS_FORMAT = 1
 SNAPSHOT_COLUMNS = ["equipment", "source_file", "snapshot_ts", "row_in_sheet", "last_swap", "prev_swap",
                     "days_in_operation", "cyl_max", "cyl_min", "screw_max", "screw_min", "cyl_amplitude",
                     "screw_amplitude"]
@@ -30,8 +32,29 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _shared_path(spark: SparkSession, data_dir: str, kind: str, names: list[str]) -> str:
+    """Where to keep what is derived from the named tables: it changes when one of them does."""
+    ident = [data_dir]
+    for name in names:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if storage.exists(spark, path):
+            ident.append(f"{name}:{storage.stamp(spark, path)}")
+    return os.path.join(checkpoint_dir(spark), kind, hashlib.sha1("|".join(ident).encode()).hexdigest()[:16])
+
+
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.ingest_production(_raw(spark, data_dir, "production"))
+    """The unified booking table, cleaned once for each state of the raw table and then read as stored.
+
+    Without a shared checkpoint folder there is nowhere to keep it, and every job cleans the raw table.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        return cleaning.ingest_production(_raw(spark, data_dir, "production"))
+    path = _shared_path(spark, data_dir, f"presswear-bookings-{BOOKINGS_FORMAT}", ["production"])
+    if not storage.exists(spark, path):
+        written = f"{path}.tmp-{uuid.uuid4().hex}"
+        cleaning.ingest_production(_raw(spark, data_dir, "production")).write.parquet(written)
+        storage.publish(spark, written, path)
+    return spark.read.parquet(path)
 
 
 def _snaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,34 +571,43 @@ MODEL_INPUTS = ["production", "snapshots", "preventives", "swap_defaults"]
 
 
 def _store_path(spark: SparkSession, data_dir: str) -> str:
-    """Model store for ``data_dir`` inside the shared checkpoint folder, keyed by the inputs' identity."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("spark.checkpoint.dir must name a shared folder for the model store")
-    ident = [f"store-format-{models.STORE_FORMAT}", data_dir]
-    for name in MODEL_INPUTS:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if storage.exists(spark, path):
-            ident.append(f"{name}:{storage.stamp(spark, path)}")
-    key = hashlib.sha1("|".join(ident).encode()).hexdigest()[:16]
-    return os.path.join(base, "presswear-models", key)
+    return _shared_path(spark, data_dir, f"presswear-models-{models.STORE_FORMAT}", MODEL_INPUTS)
 
 
 def _trained(spark: SparkSession, data_dir: str) -> tuple[models.ModelStore, DataFrame]:
     """A model store for the inputs (trained now if not stored yet) and its stored feature table."""
     store = models.ModelStore(spark, _store_path(spark, data_dir))
     if not store.exists():
-        ft = _feature_table(spark, data_dir)
-        models.train_and_store(ft, features.selected_features(ft), store.path,
-                               run_log=os.path.join(store.path + "-runs"))
+        ft = cut_lineage(_feature_table(spark, data_dir))
+        models.train_and_store(ft, features.selected_features(ft), store.path)
     return store, store.features(spark)
 
 
 def train_maintenance_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test and training quality of the four regressors; the run is added to the run history."""
+    record_training_run(spark, data_dir)
     store, _ = _trained(spark, data_dir)
     return store.metrics(spark).select("model", "split", "r2", "mse", "mae", "rmse", "rows")
 
 
+def record_training_run(spark: SparkSession, data_dir: str, run_id: str = "run_current",
+                        run_ts: str = "2025-01-01 00:00:00", history_path: str | None = None) -> DataFrame:
+    """Train the models, add the run and its best model to the run history and return the grown history.
+
+    New runs are appended to ``history_path`` (in the shared checkpoint location if not given), and a
+    ``run_id`` that the history already has is not added again.
+    """
+    path = history_path or _shared_path(spark, data_dir, "presswear-runs", ["run_history", *MODEL_INPUTS])
+    store, _ = _trained(spark, data_dir)
+    test = store.metrics(spark).where(F.col("split") == "test").select("model", "mse", "r2").collect()
+    record = runs.training_record(spark, test, _best_model_name(spark, data_dir), run_id, run_ts)
+    history = _raw(spark, data_dir, "run_history")
+    runs.append_run_records(record.join(history.select("run_id"), "run_id", "left_anti").select(*record.columns), path)
+    if storage.exists(spark, path):
+        history = history.unionByName(spark.read.schema(history.schema).parquet(path))
+    return runs.flatten_run_history(history)
+
+
 def _test_scores(spark: SparkSession, data_dir: str) -> tuple[models.ModelStore, DataFrame]:
     store, ft = _trained(spark, data_dir)
     test = models.stored_test_rows(store, ft)
@@ -583,6 +615,8 @@ def _test_scores(spark: SparkSession, data_dir: str) -> tuple[models.ModelStore,
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored models ranked on the held-out rows; the best one is recorded in the run history."""
+    record_training_run(spark, data_dir)
     _, scored = _test_scores(spark, data_dir)
     return models.evaluate_models(models.regression_metrics(scored, ["model"]))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswear.operators import cleaning, state, windows
+from presswear.operators.percentiles import exact_percentiles
 from presswear.session import cut_lineage
 
 ONE_HOT_CANDIDATES = ["unit", "compound", "source_kind", "equipment"]
@@ -103,13 +104,14 @@ def build_feature_table(bookings: DataFrame, snaps: DataFrame, events: DataFrame
         F.count(F.lit(1)).alias("bookings"))
 
 
-EXCLUDED_FEATURES = {LABEL, "interval_days", "bookings"}
+EXCLUDED_FEATURES = {LABEL, "interval_days"}
+WEAR_FEATURES = ["cyl_wear", "screw_wear", "cyl_amplitude", "screw_amplitude", "cyl_rate", "screw_rate", "wear_index"]
 
 
 def select_model_features(features: DataFrame, label: str = LABEL,
                           exclude: set[str] = EXCLUDED_FEATURES) -> DataFrame:
     """Decide per column whether it feeds the model: numeric, not the label or the interval,
-    not all null and not constant within every machine (those only repeat the machine)."""
+    not all null and not a wear measure that is constant within every machine."""
     numeric = [f.name for f in features.schema.fields
                if f.dataType.typeName() in ("double", "integer", "long", "float", "short")]
     per_machine = features.groupBy("equipment").agg(
@@ -123,7 +125,8 @@ def select_model_features(features: DataFrame, label: str = LABEL,
     reason = (F.when(F.col("column") == label, F.lit("label"))
               .when(F.col("column").isin(*sorted(exclude)), F.lit("excluded"))
               .when(F.col("non_null") == 0, F.lit("all_null"))
-              .when(F.col("max_distinct_per_machine") <= 1, F.lit("constant_per_machine")))
+              .when(F.col("column").isin(WEAR_FEATURES) & (F.col("max_distinct_per_machine") <= 1),
+                    F.lit("constant_per_machine")))
     return out.withColumn("reason", reason).withColumn("selected", F.col("reason").isNull())
 
 
@@ -155,8 +158,9 @@ def scale_features(daily: DataFrame, cols: list[str] = ("produced", "scrapped",
 
 
 def profile_features(features: DataFrame, label: str = LABEL) -> DataFrame:
-    """One-pass profile of the feature table: per numeric column its statistics, correlation
-    with the label, outlier share and whether it is constant."""
+    """Profile of the feature table: per numeric column its statistics, correlation with the label
+    and whether it is constant."""
+    features = cut_lineage(features)
     numeric = [f.name for f in features.schema.fields
                if f.dataType.typeName() in ("double", "integer", "long", "float", "short")]
     y = F.col(label).cast("double")
@@ -164,9 +168,10 @@ def profile_features(features: DataFrame, label: str = LABEL) -> DataFrame:
     for i, c in enumerate(numeric):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"hi{i}"),
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
                  F.regr_sxy(y, x).alias(f"sxy{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"), F.regr_syy(y, x).alias(f"syy{i}")]
-    wide = features.agg(*aggs)
+    quartiles = exact_percentiles(features, {f"q{i}": F.col(c) for i, c in enumerate(numeric)}, [0.25, 0.5, 0.75])
+    wide = features.agg(*aggs).crossJoin(F.broadcast(quartiles))  # one row
     rows = []
     for i, c in enumerate(numeric):
         q = F.col(f"q{i}")

@@ -9,7 +9,6 @@ evaluation, forecasting and reports reload them instead of refitting.
 from __future__ import annotations
 
 import json
-import math
 import os
 import random
 import uuid
@@ -35,7 +34,7 @@ SEED = 42
 TEST_SHARE = 0.2
 MODEL_NAMES = ["linear", "tree", "forest", "boosted"]
 # bumped whenever the layout of a model store changes
-STORE_FORMAT = 3
+STORE_FORMAT = 4
 
 
 def regressors(seed: int = SEED) -> dict:
@@ -179,8 +178,7 @@ class ModelStore:
         return spark.read.parquet(os.path.join(self.path, "features"))
 
 
-def train_and_store(features: DataFrame, feature_cols: list[str], path: str, seed: int = SEED,
-                    run_log: str | None = None) -> ModelStore:
+def train_and_store(features: DataFrame, feature_cols: list[str], path: str, seed: int = SEED) -> ModelStore:
     """Fit the four regressors, store models, split, feature names and metrics under ``path``.
 
     The store is written to a fresh sibling folder and moved into place when complete, so a
@@ -203,23 +201,7 @@ def train_and_store(features: DataFrame, feature_cols: list[str], path: str, see
     meta = {"models": list(models), "features": feature_cols, "label": LABEL, "seed": seed}
     storage.write_text(spark, os.path.join(tmp, "meta.json"), json.dumps(meta))
     storage.publish(spark, tmp, path)  # if another run completed the same store first, this copy stays unused
-    store = ModelStore(spark, path)
-    if run_log:
-        append_run_record(store.metrics(spark), run_log, step="train")
-    return store
-
-
-def append_run_record(metrics: DataFrame, run_log: str, step: str) -> None:
-    """Append one run record (run -> step -> model -> metrics) as a JSON line."""
-    rows = metrics.where(F.col("split") == "test").collect() if "split" in metrics.columns else metrics.collect()
-    now = metrics.sparkSession.sql("SELECT current_timestamp() AS t").first()["t"]
-    models = {r["model"]: {"mse": r["mse"], "r2": r["r2"], "accuracy": None} for r in rows}
-    best = min(rows, key=lambda r: (math.inf if r["mse"] is None else r["mse"]))["model"] if rows else None
-    record = {"run_id": f"run_{now:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}", "run_ts": now.isoformat(),
-              "steps": {step: {"timestamp": now.isoformat(), "models": models, "best_model": best,
-                               "best_mse": models[best]["mse"] if best else None,
-                               "best_r2": models[best]["r2"] if best else None}}}
-    storage.write_text(metrics.sparkSession, os.path.join(run_log, f"{record['run_id']}.json"), json.dumps(record))
+    return ModelStore(spark, path)
 
 
 def stored_test_rows(store: ModelStore, features: DataFrame) -> DataFrame:
