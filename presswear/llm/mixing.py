@@ -2,7 +2,7 @@
 
 Every document of a source is repeated a Poisson-distributed number of times whose mean is the
 repetition rate that brings the source to its target share. The number comes from inverting the
-distribution at a hash of the document's id, so a rerun repeats the same documents.
+distribution at a hash of the document's id and text, so a rerun repeats the same documents.
 """
 
 from __future__ import annotations
@@ -49,14 +49,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
                 epochs: float = 1.0, seed: int = 30) -> DataFrame:
     """The mixture in a random global order: each copy as a struct ``record`` with its number ``copy`` and ``rate``.
 
-    Repeated ids are repeated alike. Documents without text, source or id take part like any other;
-    those that draw a count of 0 are absent from the mixture. An empty table gives an empty mixture.
+    Documents without text, source or id and those that share an id take part like any other; only rows
+    equal in both id and text are repeated alike. Those that draw a count of 0 are absent from the mixture.
+    An empty table gives an empty mixture.
     """
     rates = repetition_rates(docs, weights, flatten, epochs).select(F.col("source").alias("of"), "rate", "cdf")
     copies = F.size(F.filter("cdf", lambda c: c <= F.col("drawn")))
-    place = F.xxhash64(F.lit(seed + 1), "record.doc_id", "copy")
+    place = F.xxhash64(F.lit(seed + 1), "record.doc_id", "record.text", "copy")
     return (
-        docs.select(F.struct(*docs.columns).alias("record"), uniform(seed, F.col("doc_id")).alias("drawn"))
+        docs.select(F.struct(*docs.columns).alias("record"), uniform(seed, F.col("doc_id"), F.col("text")).alias("drawn"))
         .join(rates, F.col("record.source").eqNullSafe(F.col("of")))
         .withColumn("copies", copies).where("copies > 0")
         .select("record", "rate", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

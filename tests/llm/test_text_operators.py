@@ -166,6 +166,16 @@ def test_mixing(spark, docs, empty, rows):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mixing_keeps_rows_without_own_id(spark):
+    one_id = F.when(F.col("id") % 3 == 1, -1).when(F.col("id") % 3 == 2, F.col("id"))  # a third null, a third equal
+    many = spark.range(15_000).select(one_id.alias("doc_id"), F.format_string("text %05d", "id").alias("text"), F.lit("a").alias("source"))
+    mixed = mixing.mix_sources(many).select("record.*")
+    for group in ("doc_id IS NULL", "doc_id = -1", "doc_id >= 0"):
+        found = mixed.where(group)
+        assert found.count() == pytest.approx(5_000, rel=0.06)
+        assert found.distinct().count() / 5_000 == pytest.approx(0.632, abs=0.03)  # Poisson with mean 1
+
+
 def test_main_text():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a>Menu</a></nav>
       <div class="cookie-notice">We use cookies</div><article class="post"><h1>Title &amp; more</h1><p>First <b>bold</b>
