@@ -629,8 +629,8 @@ def _best_model_name(spark: SparkSession, data_dir: str) -> str:
 
 
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    store, _ = _trained(spark, data_dir)
-    return models.feature_importance(store.models(), store.meta()["features"], spark, k)
+    store, ft = _trained(spark, data_dir)
+    return models.feature_importance(store.models(), features.input_names(ft, store.meta()["features"]), spark, k)
 
 
 def model_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -2,14 +2,16 @@
 
 Build order: clean bookings -> impute -> label (drops bookings past their horizon) ->
 calendar -> running totals -> wear measures -> days since swaps -> preventive history ->
-one-hot levels -> safe names -> daily rollup. Later statistics (medians) see only the
+daily rollup -> indicators of all levels. Later statistics (medians) see only the
 labelled survivors, as the label step intends.
 """
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ ONE_HOT_CANDIDATES = ["unit", "compound", "source_kind", "equipment"]
 MAX_LEVELS = 50
 PREVENTIVE_FILL = ["days_since_preventive", "last_gap", "mean_gap", "gap_std"]
 LABEL = "days_to_maintenance"
+INDICATORS = "indicators"
 
 
 def one_hot_levels(df: DataFrame, cols: list[str] = ONE_HOT_CANDIDATES, max_levels: int = MAX_LEVELS) -> DataFrame:
@@ -65,18 +68,52 @@ def check_feature_names(names: DataFrame) -> None:
         raise ValueError(f"feature names collide after sanitising: {[tuple(r) for r in clashes]}")
 
 
-def _dummy_columns(levels: DataFrame) -> list[tuple[str, str, str]]:
-    """(column, level, safe name) of every encoded level; at most ``MAX_LEVELS`` per column."""
+def _safe_names(levels: DataFrame) -> dict[str, str]:
+    """Safe name of every encoded level's dummy, ordered by column and level."""
     names = sanitize_feature_names(levels)
     check_feature_names(names)
-    rows = (levels.where(F.col("encoded")).join(names.select(F.col("original").alias("dummy"), "sanitized"), "dummy")
-            .select("column", "level", "sanitized").orderBy("column", "level").collect())
-    return [(r["column"], r["level"], r["sanitized"]) for r in rows]
+    return {r["original"]: r["sanitized"] for r in names.orderBy("column", "original").collect()}
+
+
+def add_indicators(days: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Turn the array of dummies in ``INDICATORS`` into a sparse 0/1 vector with a named place for each of ``names``."""
+    if not names:
+        return days.drop(INDICATORS)
+    places = [{"idx": i, "name": name} for i, name in enumerate(names.values())]
+    model = CountVectorizerModel.from_vocabulary(list(names), INDICATORS, "__vector", minTF=1.0, binary=True)
+    named = F.col("__vector").alias(INDICATORS, metadata={"ml_attr": {"attrs": {"numeric": places}, "num_attrs": len(places)}})
+    return model.transform(days).select(*[c for c in days.columns if c != INDICATORS], named)
+
+
+def indicator_names(features: DataFrame) -> list[str]:
+    """Names of the places in the indicator vector."""
+    if INDICATORS not in features.columns:
+        return []
+    return [a["name"] for a in features.schema[INDICATORS].metadata["ml_attr"]["attrs"]["numeric"]]
+
+
+def input_names(features: DataFrame, cols: list[str]) -> list[str]:
+    """Names of the model inputs that the feature columns ``cols`` give: one for each indicator."""
+    return [name for c in cols for name in (indicator_names(features) if c == INDICATORS else [c])]
+
+
+def _indicator_counts(features: DataFrame, by: list[str], *aggs: Column) -> DataFrame:
+    """``aggs`` over the rows in which an indicator is 1, by its place ``at`` and ``by``."""
+    at = F.explode(F.unwrap_udt(F.col(INDICATORS))["indices"]).alias("at")
+    return features.select("*", at).groupBy("at", *by).agg(*aggs)
+
+
+def _named_places(features: DataFrame) -> DataFrame:
+    return features.sparkSession.createDataFrame(list(enumerate(indicator_names(features))), "at int, column string")
 
 
 def build_feature_table(bookings: DataFrame, snaps: DataFrame, events: DataFrame, defaults: DataFrame,
-                        one_hot: list[str] = ONE_HOT_CANDIDATES, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Machine x day feature table with the days-to-maintenance label."""
+                        one_hot: list[str] = ONE_HOT_CANDIDATES) -> DataFrame:
+    """Machine x day feature table with the days-to-maintenance label.
+
+    The vector ``indicators`` tells which levels of the ``one_hot`` columns the day's bookings have,
+    however many levels there are.
+    """
     st = state.maintenance_state(snaps, defaults)
     imputed = cleaning.impute_bookings(bookings)
     lab = state.label_days_to_maintenance(imputed, st)
@@ -87,21 +124,21 @@ def build_feature_table(bookings: DataFrame, snaps: DataFrame, events: DataFrame
     lab = state.preventive_features(lab, state.preventive_gap_stats(events))
     lab = state.fill_with_median(lab, PREVENTIVE_FILL)
     lab = cut_lineage(lab.join(st.select("equipment", "interval_days"), "equipment", "left"))
-    dummies = _dummy_columns(one_hot_levels(lab, one_hot, max_levels))
-    for col, level, name in dummies:
-        lab = lab.withColumn(name, F.when(F.col(col) == level, F.lit(1)).otherwise(F.lit(0)))
+    names = _safe_names(one_hot_levels(lab, one_hot, max_levels=sys.maxsize))
+    dummies = [F.collect_set(F.concat(F.lit(f"{c}_"), F.col(c).cast("string"))) for c in one_hot]
     sums = ["qty_produced", "qty_scrapped", "qty_reworked"]
     means = ["unit_factor", "kg_per_100", "wear_per_1000"]
-    maxes = ["cum_produced", "cum_scrapped", "cum_reworked", "cum_kg_per_100"] + [n for _, _, n in dummies]
+    maxes = ["cum_produced", "cum_scrapped", "cum_reworked", "cum_kg_per_100"]
     firsts = [LABEL, "day_index", "month", "weekday", "day_of_year", "cyl_wear", "screw_wear", "cyl_amplitude",
               "screw_amplitude", "cyl_rate", "screw_rate", "wear_index", "days_since_last_swap",
               "days_since_prev_swap", "event_count", "days_since_preventive", "last_gap", "mean_gap", "gap_std",
               "trend", "interval_days"]
     order = F.struct(F.col("source_kind"), F.col("source_file"), F.col("row_in_file"))
-    return lab.groupBy("equipment", "prod_date").agg(
+    days = lab.groupBy("equipment", "prod_date").agg(
         *[F.sum(c).alias(c) for c in sums], *[F.avg(c).alias(c) for c in means],
         *[F.max(c).alias(c) for c in maxes], *[F.min_by(c, order).alias(c) for c in firsts],
-        F.count(F.lit(1)).alias("bookings"))
+        F.count(F.lit(1)).alias("bookings"), F.concat(F.array().cast("array<string>"), *dummies).alias(INDICATORS))
+    return add_indicators(days, names)
 
 
 EXCLUDED_FEATURES = {LABEL, "interval_days"}
@@ -110,7 +147,7 @@ WEAR_FEATURES = ["cyl_wear", "screw_wear", "cyl_amplitude", "screw_amplitude", "
 
 def select_model_features(features: DataFrame, label: str = LABEL,
                           exclude: set[str] = EXCLUDED_FEATURES) -> DataFrame:
-    """Decide per column whether it feeds the model: numeric, not the label or the interval,
+    """Decide per column and indicator whether it feeds the model: numeric, not the label or the interval,
     not all null and not a wear measure that is constant within every machine."""
     numeric = [f.name for f in features.schema.fields
                if f.dataType.typeName() in ("double", "integer", "long", "float", "short")]
@@ -122,6 +159,14 @@ def select_model_features(features: DataFrame, label: str = LABEL,
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("non_null"),
                               F.col(f"d{i}").alias("max_distinct_per_machine")) for i, c in enumerate(numeric)])
     out = fleet.select(F.inline(rows))
+    if indicator_names(features):
+        machines = features.groupBy("equipment").agg(F.count("*").alias("rows"))
+        varied = (_indicator_counts(features, ["equipment"], F.count("*").alias("ones")).join(machines, "equipment")
+                  .groupBy("at").agg(F.max(F.when(F.col("ones") < F.col("rows"), 2).otherwise(1)).alias("distinct")))
+        out = out.unionByName(
+            _named_places(features).join(varied, "at", "left")
+            .crossJoin(F.broadcast(features.agg(F.count("*").alias("non_null"))))  # one row
+            .select("column", "non_null", F.coalesce("distinct", F.lit(1)).cast("long").alias("max_distinct_per_machine")))
     reason = (F.when(F.col("column") == label, F.lit("label"))
               .when(F.col("column").isin(*sorted(exclude)), F.lit("excluded"))
               .when(F.col("non_null") == 0, F.lit("all_null"))
@@ -131,8 +176,9 @@ def select_model_features(features: DataFrame, label: str = LABEL,
 
 
 def selected_features(features: DataFrame, label: str = LABEL) -> list[str]:
-    """Names of the selected feature columns (one small row per column)."""
-    return [r["column"] for r in select_model_features(features, label).where("selected").orderBy("column").collect()]
+    """Names of the selected feature columns (one small row per column); all indicators are one column."""
+    single = select_model_features(features.drop(INDICATORS), label).where("selected").orderBy("column").collect()
+    return [r["column"] for r in single] + [c for c in features.columns if c == INDICATORS]
 
 
 def scale_features(daily: DataFrame, cols: list[str] = ("produced", "scrapped", "kg_per_100"),
@@ -158,8 +204,8 @@ def scale_features(daily: DataFrame, cols: list[str] = ("produced", "scrapped",
 
 
 def profile_features(features: DataFrame, label: str = LABEL) -> DataFrame:
-    """Profile of the feature table: per numeric column its statistics, correlation with the label
-    and whether it is constant."""
+    """Profile of the feature table: per numeric column and indicator its statistics, correlation with
+    the label and whether it is constant."""
     features = cut_lineage(features)
     numeric = [f.name for f in features.schema.fields
                if f.dataType.typeName() in ("double", "integer", "long", "float", "short")]
@@ -182,7 +228,31 @@ def profile_features(features: DataFrame, label: str = LABEL) -> DataFrame:
                              F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), q[0].alias("q1"),
                              q[1].alias("median"), q[2].alias("q3"), F.col(f"hi{i}").alias("max"),
                              r.alias("r_label"), (F.col(f"lo{i}") == F.col(f"hi{i}")).alias("constant")))
-    return wide.select(F.inline(F.array(*rows)))
+    out = wide.select(F.inline(F.array(*rows)))
+    return out.unionByName(_profile_indicators(features, y)) if indicator_names(features) else out
+
+
+def _profile_indicators(features: DataFrame, y: Column) -> DataFrame:
+    """The profile of every indicator, from the number of its ones and the labels there."""
+    whole = features.agg(F.count("*").alias("rows"), F.count(y).alias("labels"), F.avg(y).alias("mean_y"),
+                         F.var_pop(y).alias("var_y")).where("rows > 0")
+    ones = _indicator_counts(features, [], F.count("*").alias("k"), F.count(y).alias("k_y"), F.sum(y).alias("sum_y"))
+    found = (_named_places(features).join(ones, "at", "left").fillna(0, ["k", "k_y", "sum_y"])
+             .crossJoin(F.broadcast(whole)))  # one row
+    n, k, k_y = F.col("rows"), F.col("k"), F.col("k_y")
+    sxx = k_y * (F.col("labels") - k_y)  # times the number of labels, as is the product below
+    r = F.when((sxx > 0) & (F.col("var_y") > 0),
+               (F.col("sum_y") - k_y * F.col("mean_y")) / F.sqrt(sxx * F.col("var_y")))
+
+    def quantile(share: float) -> Column:  # zeros come first; between the last zero and the first one it rises to 1
+        return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(share) * (n - 1) - (n - k - 1)))
+
+    return found.select(
+        "column", n.alias("count"), F.lit(0).cast("long").alias("nulls"), (k / n).alias("mean"),
+        F.when(n > 1, F.sqrt(k * (n - k) / n / F.greatest(n - 1, F.lit(1)))).alias("std"),
+        (k == n).cast("double").alias("min"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"),
+        quantile(0.75).alias("q3"), (k > 0).cast("double").alias("max"), r.alias("r_label"),
+        ((k == 0) | (k == n)).alias("constant"))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------

@@ -34,13 +34,13 @@ SEED = 42
 TEST_SHARE = 0.2
 MODEL_NAMES = ["linear", "tree", "forest", "boosted"]
 # bumped whenever the layout of a model store changes
-STORE_FORMAT = 4
+STORE_FORMAT = 5
 
 
 def regressors(seed: int = SEED) -> dict:
     """The four regressors compared for days to maintenance, with the plant's settings."""
     return {
-        "linear": LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal"),
+        "linear": LinearRegression(featuresCol="features", labelCol=LABEL, solver="auto"),
         "tree": DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, maxDepth=6, minInstancesPerNode=10,
                                       seed=seed),
         "forest": RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=100, maxDepth=8,

@@ -3,9 +3,11 @@
 import math
 
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from presswear import jobs
-from presswear.plans import runs
+from presswear.plans import features, runs
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,29 @@ def test_features_keep_machines_and_leave_the_label_out(spark, small_dir, qualit
     assert machines and set(machines) == {None} and chosen["bookings"] is None
 
 
+def test_large_fleets_keep_machines_and_compounds(spark, small_dir):
+    def enlarged(df):
+        return df.crossJoin(spark.range(11)).withColumn("equipment", F.concat("equipment", F.lit("x"), "id")).drop("id")
+
+    fleet = [enlarged(part(spark, small_dir)) for part in (jobs._bookings, jobs._snaps, jobs._events)]
+    table = features.build_feature_table(*fleet, jobs._defaults(spark, small_dir)).cache()
+    machines = {f"equipment_{r[0]}".replace("-", "_") for r in table.select("equipment").distinct().collect()}
+    names = features.indicator_names(table)
+    assert len(machines) > 50 and machines == {n for n in names if n.startswith("equipment_")}
+    assert any(n.startswith("compound_") for n in names) and features.INDICATORS in features.selected_features(table)
+
+    # Every indicator as a column of its own has the same profile.
+    some = [names.index(min(machines)), *[i for i, n in enumerate(names) if n.startswith(("compound_", "unit_"))][:4]]
+    values = vector_to_array(features.INDICATORS)
+    wide = table.select("equipment", "days_to_maintenance", *[values[i].alias(f"at {i}") for i in some])
+    for job in (features.profile_features, features.select_model_features):
+        got = {r["column"]: r.asDict() for r in job(table.select("equipment", "days_to_maintenance", features.INDICATORS)).collect()}
+        for row in job(wide).collect():
+            same = got[names[int(row["column"][3:])] if row["column"].startswith("at ") else row["column"]]
+            for key in set(same) - {"column"}:
+                assert same[key] == (pytest.approx(row[key], abs=1e-9) if isinstance(row[key], float) else row[key])
+
+
 def test_forecasts_and_importance(spark, small_dir, quality):
     forecast = jobs.model_forecast(spark, small_dir).collect()
     assert forecast and all(r["predicted_days"] >= 0 for r in forecast)
