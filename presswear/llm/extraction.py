@@ -24,6 +24,7 @@ nav footer aside form button select textarea dialog menu""".split())
 # Elements that start and end a block of text.
 BLOCK = set("""html body main article section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead
 tbody tfoot tr td th blockquote pre figure figcaption address details summary fieldset center hr hgroup""".split()) | ASIDE
+UNFINISHED = re.compile(r"</?[a-zA-Z][^<>]*\Z")  # a tag that the end of the page cuts off
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that mark matter beside the article.
 BESIDE = set("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar
@@ -106,17 +107,19 @@ def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The article's blocks joined by an empty line; the empty text for null or a page without any.
 
     Where the page marks its article, all text in it counts and any length is a surge. Elsewhere text
-    in links doesn't count, so that lists of links stay below the threshold.
+    in links doesn't count, so that lists of links stay below the threshold; if nothing exceeds it, any
+    length is a surge there too, as the article is short.
     """
     if not html:
         return ""
     page = Lines()
-    page.feed(html)
+    page.feed(UNFINISHED.sub("", html))
     page.close()
     page.end_line()
     marked = [(text, len(text)) for text, _, inside in page.lines if inside]
     lines = marked or [(text, plain) for text, plain, _ in page.lines]
-    runs = text_runs([n for _, n in lines], window, 0 if marked else surge)
+    lengths = [n for _, n in lines]
+    runs = list(text_runs(lengths, window, 0 if marked else surge)) or text_runs(lengths, window, 0)
     return "\n\n".join(text for start, end in runs for text, _ in lines[start:end])
 
 

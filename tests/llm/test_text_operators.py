@@ -188,6 +188,13 @@ def test_main_text():
     assert [extraction.main_text(x) for x in (None, "", "<p", "<script>a")] == ["", "", "", ""]
 
 
+def test_short_articles_without_marks():
+    assert extraction.main_text("<p>Short note.</p>") == "Short note."
+    links = "<div><a href=x>Home</a></div>" * 3
+    assert extraction.main_text(f"<body>{links}<h1>Title</h1><p>Short note.</p>{links}</body>") == "Title\n\nShort note."
+    assert extraction.main_text(links) == ""
+
+
 def test_extraction_keeps_articles(spark, small_dir):
     pages = {r["page_id"]: r["html"] for r in read(spark, small_dir, "pages").collect()}
     for row in extraction.extract_pages(spark, small_dir).collect():
