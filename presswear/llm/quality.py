@@ -1,8 +1,8 @@
 """Document quality by Bradley-Terry ranking.
 
 A linear score of a few measures of the text is learned from pairs of a preferred and a rejected
-document: the logistic loss of the difference between their measures. Documents below a quantile of
-the scores are of low quality.
+document: the logistic loss of the difference between their measures. Documents below the score
+that parts the labels best are of low quality.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from presswear.llm.text import fold, labelled_sample, read, slices, text_bytes
 
-CUT = 0.3  # the score that the quantile of rejected documents is moved to
+CUT = 0.3  # the score that the cut between rejected and kept documents is moved to
 
 KIND = np.full(256, 5)  # other symbols
 KIND[list(b"abcdefghijklmnopqrstuvwxyz") + list(range(0x80, 256))] = 0
@@ -47,11 +47,11 @@ class QualityModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    cut: float  # score of the quantile below which documents are rejected
+    cut: float  # rank below which documents are rejected
     slope: float
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        """0 to 1 for each text, higher for better; the rejection quantile is at ``CUT``."""
+        """0 to 1 for each text, higher for better; the cut for rejection is at ``CUT``."""
         found = np.array([measures(t) for t in texts]).reshape(-1, len(self.mean))
         ranks = standard(found, self.mean, self.scale) @ self.weights
         return 1 / (1 + np.exp(np.clip(-self.slope * (ranks - self.cut), -500, 500) - np.log(CUT / (1 - CUT))))
@@ -77,7 +77,7 @@ def fit_quality(rows: list[tuple[str, int]], rounds: int = 400, pairs: int = 20_
         lost = 1 / (1 + np.exp(ahead @ weights))  # probability that the pair is ranked the wrong way
         weights += 0.5 * (ahead.T @ lost / pairs - 1e-3 * weights)
     ranks = x @ weights
-    # The quantile that separates the labels best, each label weighing alike.
+    # The cut that separates the labels best, each label weighing alike.
     order = np.sort(ranks)
     cuts = (order[1:] + order[:-1]) / 2
     below = np.searchsorted(np.sort(ranks[~good]), cuts) / (~good).sum() - np.searchsorted(np.sort(ranks[good]), cuts) / good.sum()
