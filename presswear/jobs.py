@@ -706,7 +706,7 @@ def resolve_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing of all delivered files with their content hash, the change detector's input."""
-    return tracking.build_file_manifest(_raw(spark, data_dir, "raw_files"), _raw(spark, data_dir, "file_manifest"))
+    return tracking.build_file_manifest(_raw(spark, data_dir, "raw_files"))
 
 
 def split_by_machine_append(spark: SparkSession, data_dir: str) -> DataFrame:

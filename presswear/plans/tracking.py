@@ -12,20 +12,16 @@ from presswear.sources import storage
 MACHINE_PREFIX = "RX-"
 
 
-def build_file_manifest(files: DataFrame, listings: DataFrame, scan_ts: str | None = None) -> DataFrame:
+def build_file_manifest(files: DataFrame, scan_ts: str | None = None) -> DataFrame:
     """Category (the folder), name, path, size, time and MD5 of every file in ``files`` (path, modified, content).
 
-    A file that an earlier listing names with the same path, size and time keeps the hash given there
-    and is not hashed again.
+    Every file is hashed, as new content can have the size and time of the old.
     """
-    found = files.select("path", "modified", F.octet_length("content").cast("long").alias("size"), "content")
-    same = ["path", "modified", "size"]
-    known = listings.groupBy(*same).agg(F.max_by("hash", "scan_ts").alias("known"))
     ts = F.lit(scan_ts).cast("timestamp") if scan_ts else F.current_timestamp()
-    return found.join(known, same, "left").select(
+    return files.select(
         ts.alias("scan_ts"), F.element_at(F.split("path", "/"), -2).alias("category"),
         F.substring_index("path", "/", -1).alias("name"), "path",
-        F.coalesce("known", F.md5("content")).alias("hash"), "size", "modified")
+        F.md5("content").alias("hash"), F.octet_length("content").cast("long").alias("size"), "modified")
 
 
 def detect_input_changes(manifest: DataFrame) -> DataFrame:

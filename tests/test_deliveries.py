@@ -103,11 +103,12 @@ def test_delivered_tables(spark, folder):
     assert surveys.count() > 0 and surveys.where("last_swap IS NOT NULL").count() > 0
 
 
-def test_file_manifest_keeps_known_hashes(spark):
+def test_file_manifest_hashes_every_file(spark):
     files = delivered(spark, {"production/a.csv": b"abc", "snapshots/b.xlsx": b"abc"})
-    listing = spark.createDataFrame([(NOW, "production", "a.csv", "/in/production/a.csv", "known", 3, NOW)], SCHEMAS["file_manifest"])
-    got = {r["path"]: r for r in tracking.build_file_manifest(files, listing).collect()}
-    assert got["/in/production/a.csv"]["hash"] == "known"
+    got = {r["path"]: r for r in tracking.build_file_manifest(files).collect()}
+    changed = tracking.build_file_manifest(delivered(spark, {"production/a.csv": b"abd"})).first()  # same path, size and time
+    before = got["/in/production/a.csv"]
+    assert (changed["size"], changed["modified"]) == (before["size"], before["modified"]) and changed["hash"] != before["hash"]
     assert got["/in/snapshots/b.xlsx"]["hash"] == "900150983cd24fb0d6963f7d28e17f72"
     assert got["/in/snapshots/b.xlsx"]["category"] == "snapshots"
 
