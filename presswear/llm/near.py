@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswear.llm.components import connected_components
-from presswear.llm.text import read, slices, store, text_bytes, words
+from presswear.llm.text import read, sift, slices, store, text_bytes, words
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -193,7 +193,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     # Fetch the shingles of the candidates, then deal them out to work units.
     members = sets.join(groups, "node").drop("node")
-    texts = docs.join(members.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+    wanted = store(members.select(F.col("id").alias("wanted"), F.xxhash64("id").alias("hash")).distinct(), "wanted-texts")
+    _, texts = sift(docs.withColumn("hash", F.xxhash64("id")), wanted.select("hash"), "hash")
+    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
     members = store(members.join(shingle_sets(texts).dropDuplicates(["digest"]), "digest"), "members")
     sums = store(members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks")), "component-sizes")
     small = 1 + (members.agg(F.sum("size")).first()[0] or 0) // BLOCK

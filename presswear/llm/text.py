@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswear.session import checkpoint_dir
+from presswear.sources import storage
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -22,6 +24,9 @@ WORD_BYTES = bytes(
 )
 
 
+_written = threading.local()  # folders that ``store`` has written inside ``store_only``
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -33,10 +38,54 @@ def store(df: DataFrame, name: str) -> DataFrame:
     lost meanwhile, and values drawn at random are fixed.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    for folders in getattr(_written, "scopes", []):
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_only(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns and delete all tables that it stored on the way there."""
+    if not hasattr(_written, "scopes"):
+        _written.scopes = []
+    folders: list[str] = []
+    _written.scopes.append(folders)
+    try:
+        result = make()
+    finally:
+        _written.scopes.pop()
+    result = store(result, name)
+    for path in folders:
+        storage.remove(spark, path)
+    return result
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores ahead of it as long as the table has such a column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name
+
+
+def sift(rows: DataFrame, keys: DataFrame, key: str, most_bits: int = 1 << 29) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have none of the ``keys`` (whole numbers) and the others, which may have one.
+
+    Joining only the latter with the keys spares moving all rows. A bitmap of up to 64 MB tells them apart,
+    with 16 bits or more for each key; where keys are too many for that, more rows count as others.
+    """
+    bits = 1 << 15
+    while bits < min(16 * keys.count(), most_bits):
+        bits *= 2
+    name = unused_name(rows, "bitmap")
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    maps = keys.select(place.alias("place")).groupBy(F.expr("place div 32768").alias(f"{name}_part")).agg(
+        F.bitmap_construct_agg(F.col("place") % 32768).alias(name))
+    byte = F.conv(F.hex(F.substring(F.col(name), (place % 32768 / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.join(F.broadcast(maps), F.floor(place / 32768) == F.col(f"{name}_part"), "left")
+    set_there = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(~set_there).select(rows.columns), marked.where(set_there).select(rows.columns)
+
+
 def words(text: bytes) -> list[bytes]:
     """Lower-cased (A-Z only) runs of digits, letters and non-ASCII characters of a UTF-8 text."""
     return text.translate(WORD_BYTES).split()

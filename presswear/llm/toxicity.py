@@ -171,17 +171,17 @@ def calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray, least
     return out
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The columns of ``docs`` and ``_toxicity`` (0 to 1); null counts as the empty text."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "_toxicity") -> DataFrame:
+    """The columns of ``docs`` and a new column ``into`` (0 to 1); null counts as the empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             scores = shared.value.scores(text_bytes(batch["text"]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "_toxicity"])
+                                             [*batch.schema.names, into])
 
-    return docs.mapInArrow(scored, StructType([*docs.schema, StructField("_toxicity", DoubleType())]))
+    return docs.mapInArrow(scored, StructType([*docs.schema, StructField(into, DoubleType())]))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1000, per_language: int = 200) -> ToxicityModel:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from presswear.llm import contamination, exact, extraction, language, mixing, near, passages, quality, sharding, toxicity
 from presswear.llm.components import connected_components
-from presswear.llm.text import read
+from presswear.llm.text import read, sift, store, store_only
+from presswear.session import checkpoint_dir
+from presswear.sources import storage
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, record string, id int, _copy int"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -228,6 +230,20 @@ def test_models_take_odd_texts(docs, empty, rows):
     assert toxicity.score_toxicity(empty, model).count() == language.predict_languages(empty, languages).count() == 0
 
 
+def test_sift_spares_rows_without_keys(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("n"), F.lit(1).alias("bitmap"))
+    for keys in (rows.where("n % 100 = 0").select("n"), rows.select("n").limit(0)):
+        free, others = sift(rows, keys, "n")
+        assert free.join(keys, "n").count() == 0 and free.columns == others.columns == rows.columns
+        assert free.count() + others.count() == 20_000 and free.count() > 18_000
+
+
+def test_intermediate_tables_are_deleted(spark):
+    kept = store_only(spark, lambda: store(store(spark.range(5), "kept_first"), "kept_second").where("id > 1"), "kept_result")
+    left = [name.split("-")[0] for name in storage.names(spark, checkpoint_dir(spark)) if name.startswith("kept_")]
+    assert kept.count() == 3 and left == ["kept_result"]
+
+
 def test_pipeline(spark, small_dir):
     result = corpus_pipeline.run(spark, small_dir)
     documents = read(spark, small_dir, "documents")
@@ -237,9 +253,11 @@ def test_pipeline(spark, small_dir):
 
 
 def test_pipeline_stages_take_odd_rows(spark, docs, empty, small_dir):
+    docs = docs.withColumns({"_toxicity": F.lit("kept"), "_row_key": F.lit(7)})
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, small_dir).count() == 0
         got = stage(spark, docs, small_dir)
+        assert got.where("_toxicity = 'kept' AND _row_key = 7").count() == got.count()
         assert set(docs.columns) <= set(got.columns) and got.count() > 0, name
         if name == "near_duplicates":  # of two equal rows and a near copy one stays, texts without words all do
             assert Counter(r["doc_id"] for r in got.collect() if r["doc_id"] in (0, 1, 2, 3, 6, 7)) in (
