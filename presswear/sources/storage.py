@@ -44,6 +44,12 @@ def publish(spark: SparkSession, written: str, final: str) -> bool:
     return True
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself, with all files in it."""
+    files, where = _open(spark, path)
+    files.delete(where, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file."""
     files, where = _open(spark, path)
