@@ -27,6 +27,8 @@ LONGEST = 5
 LEAST = 100
 TOP = 2000
 BLOCK = 1 << 19  # words or phrases of a broadcast part
+REMEMBERED = 1 << 18  # different words or candidates that a task counts before it passes them on
+PORTION = 2 << 20  # bytes of text that are held as words at the same time
 END = b"."  # stands for every character that ends a piece, and so is never a word
 BYTES = bytes(0x20 if b == 0x09 else b + 32 if 0x41 <= b <= 0x5A else END[0] if 0x0A <= b <= 0x0D or b in b".,;:!?" else b
               for b in range(256))
@@ -50,10 +52,10 @@ def count_words(docs: DataFrame) -> DataFrame:
                     "a": pa.array(counts.values(), pa.int64())})
             found.clear()
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PORTION):
             for lang, text in zip(batch["lang"].to_pylist(), text_bytes(batch["text"])):
                 found.setdefault(lang, Counter()).update(words(text))
-            if sum(map(len, found.values())) > BLOCK:
+            if sum(map(len, found.values())) > REMEMBERED:
                 yield from emptied()
         yield from emptied()
 
@@ -79,7 +81,7 @@ def encode(docs: DataFrame, vocabulary: list[Broadcast]) -> DataFrame:
     """The texts as arrays ``codes`` of word numbers, 0 for rare words and after each piece."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PORTION):
             langs, texts = batch["lang"].to_pylist(), [words(t) for t in text_bytes(batch["text"])]
             codes = np.zeros(sum(map(len, texts)) + len(texts), np.int64)
             for part in vocabulary:
@@ -110,18 +112,24 @@ class Trie:
         order = np.lexsort(paths.T[::-1])
         paths, ids = paths[order], ids[order]
         self.base, self.check = np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.free = 2  # 0 is no state, 1 the root
-        self.grow(self.free)
+        self.last = 1
+        self.grow(self.last)  # 0 is no state, 1 the root
         self.check[:2] = 0
         state = np.ones(len(paths), np.int64)
         for k in range(self.length):
             new = np.append(True, (state[1:] != state[:-1]) | (paths[1:, k] != paths[:-1, k]))
             parents, children = state[new], paths[new, k]
             begins = np.append(np.flatnonzero(np.append(True, parents[1:] != parents[:-1])), len(parents))
-            for i in np.argsort(begins[:-1] - begins[1:], kind="stable"):  # states with the most children first
+            sizes = np.diff(begins)
+            for i in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:  # states with the most children first
                 parent, own = parents[begins[i]], children[begins[i]:begins[i + 1]]
                 self.base[parent] = base = self.fit(own)
                 self.check[base + own] = parent
+            single = begins[:-1][sizes == 1]  # an only child takes any free place
+            self.grow(len(self.check) + len(single))
+            places = self.width + np.flatnonzero(self.check[self.width:len(self.check) - self.width] < 0)[:len(single)]
+            self.base[parents[single]] = places - children[single]
+            self.check[places] = parents[single]
             state = (self.base[parents] + children)[np.cumsum(new) - 1]
         self.ids = np.zeros(len(self.base), np.int32)
         self.ids[state] = ids
@@ -135,16 +143,15 @@ class Trie:
             self.check = np.append(self.check, np.full(more, -1, np.int32))
 
     def fit(self, children: np.ndarray) -> int:
-        """The first base found at which all children have a free place."""
-        while self.check[self.free] >= 0:
-            self.free += 1
-        start, tried = max(self.free - int(children[0]), 1), 64
+        """The next base, from the last one on, at which all children have a free place."""
+        tried = 16
         while True:
-            self.grow(start + tried)
-            fits = (self.check[start + np.arange(tried)[:, None] + children] < 0).all(axis=1)
+            self.grow(self.last + tried)
+            fits = (self.check[self.last + np.arange(tried)[:, None] + children] < 0).all(axis=1)
             if fits.any():
-                return start + int(fits.argmax())
-            start += tried
+                self.last += int(fits.argmax())
+                return self.last
+            self.last += tried
 
     def find(self, codes: np.ndarray) -> np.ndarray:
         """The id of the phrase that starts at each position, or 0: all positions take a step at the same time."""
@@ -168,12 +175,22 @@ def count_candidates(codes: DataFrame, tries: list[Broadcast]) -> DataFrame:
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[np.ndarray] = []
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"left": pairs >> 32, "right": pairs & 0xFFFFFFFF, "a": counts})
+            parts.clear()
+
         for row in (row for batch in batches for row in batch["codes"]):
             numbers = np.frombuffer(row.as_buffer(), np.int32)
             found = sum(t.value.find(numbers) for t in tries) if tries else numbers.astype(np.int64)
             start = np.flatnonzero((found[:-1] > 0) & (found[1:] > 0))
-            pairs, counts = np.unique(found[start] << 32 | found[start + 1], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"left": pairs >> 32, "right": pairs & 0xFFFFFFFF, "a": counts})
+            parts.append(found[start] << 32 | found[start + 1])
+            if sum(map(len, parts)) > 2 * REMEMBERED:
+                yield from summed()
+        if parts:
+            yield from summed()
 
     return codes.mapInArrow(counted, "left long, right long, a long").groupBy("left", "right").agg(F.sum("a").alias("a"))
 
