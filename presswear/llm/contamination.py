@@ -155,7 +155,7 @@ def look_up(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = shared.value
         lengths = (windows.rows >= 0).sum(axis=1)
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
             positions = np.frombuffer(row["positions"], np.int32)
             first = np.concatenate([[0], np.cumsum(np.array(row["n_words"]) + GAP)])
             spans, items, near = (defaultdict(set) for _ in range(3))

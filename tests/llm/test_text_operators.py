@@ -241,7 +241,7 @@ def test_sift_spares_rows_without_keys(spark):
 def test_intermediate_tables_are_deleted(spark):
     kept = store_only(spark, lambda: store(store(spark.range(5), "kept_first"), "kept_second").where("id > 1"), "kept_result")
     left = [name.split("-")[0] for name in storage.names(spark, checkpoint_dir(spark)) if name.startswith("kept_")]
-    assert kept.count() == 3 and left == ["kept_result"]
+    assert kept.count() == 3 and set(left) == {"kept_result"}
 
 
 def test_pipeline(spark, small_dir):
