@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,6 +77,11 @@ def mass_kg(qty: str | Column = "qty_produced", rate: str | Column = "kg_per_100
     return _col(qty) * _col(rate) / F.lit(per)
 
 
+def day(date: str | dt.date | Column) -> Column:
+    """A reporting date, given as text, a date or a column of dates."""
+    return date if isinstance(date, Column) else F.lit(str(date)).cast("date")
+
+
 def clamp(c: Column, lo: float, hi: float) -> Column:
     """Clamp a non-null value to [lo, hi]; null stays null (``least``/``greatest`` skip nulls)."""
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))

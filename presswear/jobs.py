@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswear.operators import cleaning, cycles, profiling, reports, state, windows
+from presswear.operators import cleaning, cycles, lives, profiling, reports, state, windows
 from presswear.plans import features, learners, models, prescription, runs, tracking
 from presswear.session import checkpoint_dir, cut_lineage
 from presswear.sources import deliveries, sinks, storage, workbooks
@@ -101,10 +101,12 @@ def _stored_bookings(bookings: DataFrame, path: str) -> DataFrame:
 
 def ingest_production(spark: SparkSession, data_dir: str, start: str | None = None,
                       end: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Unified booking table; with ``out_dir`` it is also written there, partitioned by machine,
-    next to the quarantined rows and the per-machine ingest report."""
+    """Unified booking table, written to ``out_dir`` partitioned by machine, next to the quarantined rows
+    and the per-machine ingest report. Without ``out_dir`` that is a new folder in the shared checkpoint
+    location, if the session has one."""
     raw = _raw(spark, data_dir, "production")
     bookings = cleaning.ingest_production(raw, start, end)
+    out_dir = out_dir or _own_folder(spark, "ingest")
     if out_dir:
         cleaning.quarantine_bookings(raw).write.parquet(os.path.join(out_dir, "quarantine"))
         cleaning.ingest_report(raw).write.parquet(os.path.join(out_dir, "report"))
@@ -116,6 +118,11 @@ def _new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def _own_folder(spark: SparkSession, name: str) -> str | None:
+    """A new folder for what a job writes, or none in a session without a shared checkpoint location."""
+    return _new_folder(spark, name) if spark.conf.get("spark.checkpoint.dir", None) else None
+
+
 def ingest_booking_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The unified booking table of all delivered CSV files and inbox workbooks.
 
@@ -166,8 +173,13 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "equipment", "raw_rows", "quarantined", "repeated_rows", "distinct_rows", "bookings", "duplicate_key_rows")
 
 
-def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _snaps(spark, data_dir).select(*SNAPSHOT_COLUMNS)
+def clean_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed survey rows; ``out_dir`` gets the rows read, rows kept and unparsable dates of each workbook."""
+    raw = _raw(spark, data_dir, "snapshots")
+    out_dir = out_dir or _own_folder(spark, "survey-report")
+    if out_dir:
+        cleaning.snapshot_read_report(raw).write.parquet(out_dir)
+    return cleaning.clean_snapshots(raw).select(*SNAPSHOT_COLUMNS)
 
 
 def clean_preventives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,8 +262,9 @@ def mass_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prescribe_maintenance(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                           out_dir: str | None = None) -> DataFrame:
-    """Prescriptions; with ``out_dir`` each run is written as a new version folder plus a CSV
-    export with dd/MM/yyyy dates and empty nulls."""
+    """Prescriptions. Each run is written as a new version folder in ``out_dir`` plus a CSV export with
+    dd/MM/yyyy dates and empty nulls; without ``out_dir`` into the shared checkpoint location, if there is one."""
+    out_dir = out_dir or _own_folder(spark, "prescriptions")
     rx = prescription.prescribe_maintenance(_snaps(spark, data_dir), _bookings(spark, data_dir), as_of)
     if out_dir:
         version = sinks.write_versioned(rx, out_dir, label=f"as_of-{as_of}")
@@ -265,6 +278,19 @@ def prescribe_maintenance(spark: SparkSession, data_dir: str, as_of: str = AS_OF
 KEY = ["equipment", "prod_date", "order_id", "product", "qty_produced"]
 
 
+def backtest_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prescription as it would have been at every past survey, beside the swap that followed."""
+    return prescription.backtest_prescriptions(_snaps(spark, data_dir), _bookings(spark, data_dir))
+
+
+def part_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lives.part_lifetimes(_snaps(spark, data_dir), _bookings(spark, data_dir))
+
+
+def part_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lives.part_survival(part_lifetimes(spark, data_dir))
+
+
 def maintenance_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _state(spark, data_dir)
 
@@ -414,6 +440,10 @@ def consumption_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.consumption_by_attributes(_bookings(spark, data_dir), master)
 
 
+def compare_rubber_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.compare_rubber_use(_bookings(spark, data_dir))
+
+
 def wear_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.wear_profile(_latest(spark, data_dir))
 
@@ -692,12 +722,20 @@ def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_runs(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    flat = runs.flatten_run_history(_raw(spark, data_dir, "run_history"))
-    return runs.compare_runs(runs.best_runs(flat), flat, n)
+    return runs.compare_runs(_raw(spark, data_dir, "run_history"), n)
 
 
-def detect_input_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracking.detect_input_changes(_raw(spark, data_dir, "file_manifest"))
+def detect_input_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Files that changed between scans. On a change the bookings are cleaned again; once that has succeeded,
+    the newest scan is stored in ``out_dir`` as the one that later scans are compared with."""
+    manifest = _raw(spark, data_dir, "file_manifest")
+    changes = tracking.detect_input_changes(manifest)
+    out_dir = out_dir or _own_folder(spark, "manifest")
+    if out_dir and tracking.rerun_needed(changes):
+        _bookings(spark, data_dir)  # an error here leaves the old manifest in place
+        newest = manifest.agg(F.max("scan_ts").alias("scan_ts"))
+        tracking.commit_manifest(manifest.join(F.broadcast(newest), "scan_ts"), out_dir, True)
+    return changes
 
 
 def resolve_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -709,8 +747,15 @@ def build_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.build_file_manifest(_raw(spark, data_dir, "raw_files"))
 
 
-def split_by_machine_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracking.split_by_machine_append(_raw(spark, data_dir, "production"))
+def split_by_machine_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts per machine and delivery; the distinct rows go to ``out_dir``, one partition for each machine."""
+    raw = _raw(spark, data_dir, "production")
+    out_dir = out_dir or _own_folder(spark, "machines")
+    if out_dir:
+        rows = tracking.stored_rows(raw)
+        rows.drop(*tracking.STORE_DROP, "batch_date").distinct().repartition("equipment", "prod_date").write.partitionBy(
+            "equipment").parquet(out_dir)
+    return tracking.split_by_machine_append(raw)
 
 
 # --- further learners ----------------------------------------------------------------------

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presswear.functions.columns import mass_kg
+from presswear.functions.columns import day, mass_kg
 from presswear.operators.cleaning import CLEAN_BOOKINGS_CTE, CLEAN_SNAPSHOTS_CTE
 
 CYCLE_NAMES = ("before_prev", "between", "current")
@@ -111,11 +111,11 @@ def cycle_totals(cycles: DataFrame, bookings: DataFrame) -> DataFrame:
     return cycle_totals_from_days(cycles, booking_days(bookings))
 
 
-def idle_days(latest: DataFrame, bookings: DataFrame, as_of: str | dt.date) -> DataFrame:
+def idle_days(latest: DataFrame, bookings: DataFrame, as_of: str | dt.date | Column) -> DataFrame:
     """Days since each surveyed machine's last booking as of ``as_of``; null without bookings."""
     last = bookings.groupBy("equipment").agg(F.max("prod_date").alias("last_production"))
     return (latest.select("equipment").join(last, "equipment", "left")
-            .withColumn("idle_days", F.datediff(F.lit(str(as_of)).cast("date"), "last_production")))
+            .withColumn("idle_days", F.datediff(day(as_of), "last_production")))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------

@@ -178,7 +178,7 @@ def monthly_timeline(share: DataFrame, events: DataFrame, bookings: DataFrame) -
                         F.lit(None).cast("string").alias("event_kind"))
     empty = (months.join(share.select("equipment", "month").distinct(), ["equipment", "month"], "left_anti")
              .select("equipment", "month", F.lit(1).alias("__o"), F.lit("no_production").alias("kind"),
-                     F.lit(None).cast("string").alias("compound"), F.lit(None).cast("double").alias("pieces"),
+                     F.lit(None).cast("string").alias("compound"), F.lit(0.0).alias("pieces"),
                      F.lit(None).cast("date").alias("event_date"), F.lit(None).cast("string").alias("event_kind")))
     ev = (events.withColumn("month", _month("event_date")).join(months, ["equipment", "month"], "inner")
           .select("equipment", "month", F.lit(2).alias("__o"), F.lit("event").alias("kind"),
@@ -286,36 +286,31 @@ def consolidated_forecast(machines: DataFrame, bookings: DataFrame, state: DataF
         F.datediff("prescribed_date", "next_scheduled").alias("prescribed_minus_scheduled"))
 
 
-def _effect(factor: Column, missing: Column) -> Column:
-    return (F.when(missing, F.lit("no_data")).when(factor < 1, F.lit("shortens"))
-            .when(factor > 1, F.lit("extends")).otherwise(F.lit("neutral")))
+def explain_prescription(components: DataFrame) -> DataFrame:
+    """Four rows per machine (baseline, wear, mass, idle): value, reference, factor and effect.
+
+    Wear sets the cylinder's latest amplitude (value) against its median (reference), and the screw's in
+    columns of its own. What a signal doesn't have is null.
+    """
+    def effect(factor: str, missing: Column) -> Column:
+        return (F.when(missing, F.lit("no_data")).when(F.col(factor) < 1, F.lit("shortens"))
+                .when(F.col(factor) > 1, F.lit("extends")).otherwise(F.lit("neutral")))
 
+    def signal(name: str, shown: Column, value: str, reference: str | None = None, factor: str | None = None,
+               screw: tuple[str | None, str | None] = (None, None)) -> Column:
+        parts = {"value": value, "reference": reference, "screw_value": screw[0], "screw_reference": screw[1], "factor": factor}
+        return F.struct(F.lit(name).alias("signal"), *[
+            (F.col(c) if c else F.lit(None)).cast("double").alias(part) for part, c in parts.items()], shown.alias("effect"))
 
-def explain_prescription(components: DataFrame) -> DataFrame:
-    """Four rows per machine (baseline, wear, mass, idle): value, reference, factor and effect."""
-    def ratio(cur: str, med: str) -> Column:
-        return F.when(F.col(cur).isNotNull() & F.col(med).isNotNull() & (F.col(med) > 0), F.col(cur) / F.col(med))
-
-    rc, rs = ratio("cyl_latest", "cyl_median"), ratio("screw_latest", "screw_median")
-    n = rc.isNotNull().cast("int") + rs.isNotNull().cast("int")
-    wear_value = F.when(n > 0, (F.coalesce(rc, F.lit(0.0)) + F.coalesce(rs, F.lit(0.0))) / n)
-    mass_missing = F.col("current_kg").isNull() | F.col("median_kg").isNull()
     idle = F.col("idle_days")
-    rows = F.array(
-        F.struct(F.lit("baseline").alias("signal"), F.col("baseline_days").cast("double").alias("value"),
-                 F.lit(None).cast("double").alias("reference"), F.lit(None).cast("double").alias("factor"),
-                 F.lit("neutral").alias("effect")),
-        F.struct(F.lit("wear").alias("signal"), wear_value.alias("value"), F.lit(None).cast("double").alias("reference"),
-                 F.col("wear_factor").alias("factor"), _effect(F.col("wear_factor"), n == 0).alias("effect")),
-        F.struct(F.lit("mass").alias("signal"), F.col("current_kg").alias("value"),
-                 F.col("median_kg").alias("reference"), F.col("mass_factor").alias("factor"),
-                 _effect(F.col("mass_factor"), mass_missing).alias("effect")),
-        F.struct(F.lit("idle").alias("signal"), idle.cast("double").alias("value"),
-                 F.lit(None).cast("double").alias("reference"), F.lit(None).cast("double").alias("factor"),
-                 F.when(idle.isNull(), F.lit("no_data")).when(idle > 0, F.lit("extends"))
-                 .otherwise(F.lit("neutral")).alias("effect")),
-    )
-    return components.select("equipment", F.inline(rows))
+    return components.select("equipment", F.inline(F.array(
+        signal("baseline", F.lit("neutral"), "baseline_days"),
+        signal("wear", effect("wear_factor", F.col("cyl_latest").isNull() & F.col("screw_latest").isNull()),
+               "cyl_latest", "cyl_median", "wear_factor", ("screw_latest", "screw_median")),
+        signal("mass", effect("mass_factor", F.col("current_kg").isNull() | F.col("median_kg").isNull()),
+               "current_kg", "median_kg", "mass_factor"),
+        signal("idle", F.when(idle.isNull(), F.lit("no_data")).when(idle > 0, F.lit("extends")).otherwise(F.lit("neutral")),
+               "idle_days"))))
 
 
 def maintenance_queue(rx: DataFrame, k: int = 5) -> DataFrame:
@@ -377,6 +372,43 @@ def format_report_numbers(overview: DataFrame) -> DataFrame:
                            F.coalesce(first_month, F.lit("-")).alias("first_month"))
 
 
+def read_report_numbers(report: DataFrame) -> DataFrame:
+    """Figures in the plant's notation back as numbers: 1.234.567, 3,46% and 2025-set (the month's first day).
+
+    White space around a value doesn't matter. A dash or any text that is no number gives 0, or no month.
+    """
+    def text(c: str) -> Column:
+        return F.regexp_replace(F.lower(c), r"^\s+|\s+$", "")
+
+    def whole(c: str) -> Column:
+        plain = F.when(text(c).rlike(r"^-?\d+(\.\d{3})*$"), F.translate(text(c), ".", ""))
+        return F.coalesce(plain.try_cast("bigint"), F.lit(0)).alias(c)
+
+    share = F.regexp_replace(text("scrap_pct"), r"\s*%$", "")
+    share = F.when(share.rlike(r"^-?\d+(\.\d{3})*(,\d+)?$"), F.translate(share, ",.", "."))
+    names = F.array(*[F.lit(m) for m in PT_MONTHS])
+    year, month = F.split_part(text("first_month"), F.lit("-"), F.lit(1)), F.split_part(text("first_month"), F.lit("-"), F.lit(2))
+    first_day = F.when(text("first_month").rlike(f"^\\d{{4}}-({'|'.join(PT_MONTHS)})$"),
+                       F.make_date(year.try_cast("int"), F.array_position(names, month).cast("int"), F.lit(1)))
+    return report.select("equipment", whole("produced"), whole("scrapped"),
+                         F.coalesce(share.try_cast("double"), F.lit(0.0)).alias("scrap_pct"), first_day.alias("first_month"))
+
+
+def compare_rubber_use(bookings: DataFrame) -> DataFrame:
+    """Rubber that each machine used for a product against the fleet's usual (median) rate for it.
+
+    A ratio above 1 means more rubber than usual; it is null without pieces or a usual rate above 0.
+    """
+    known = bookings.where("qty_produced IS NOT NULL AND kg_per_100 IS NOT NULL")
+    usual = known.groupBy("product").agg(F.median("kg_per_100").alias("usual_rate"))
+    per_machine = known.groupBy("equipment", "product").agg(
+        F.count("*").alias("bookings"), F.sum("qty_produced").alias("produced"), F.sum(mass_kg()).alias("mass_kg"))
+    ratio = F.when((F.col("produced") > 0) & (F.col("usual_rate") > 0),
+                   F.col("mass_kg") / (F.col("produced") * F.col("usual_rate") / 100))
+    return per_machine.join(usual, "product").select(
+        "equipment", "product", "bookings", "produced", "mass_kg", "usual_rate", ratio.alias("use_ratio"))
+
+
 def monthly_component_report(overview: DataFrame, summary: DataFrame, events: DataFrame, timeline: DataFrame,
                              explanation: DataFrame) -> DataFrame:
     """Per machine, the sections of its monthly component report as ordered lines.
@@ -535,7 +567,7 @@ tl_rows AS (
   SELECT equipment, month, 1 AS o, 'production' AS kind, compound, pieces, CAST(NULL AS DATE) AS event_date,
          CAST(NULL AS VARCHAR) AS event_kind FROM share
   UNION ALL
-  SELECT mm.equipment, mm.month, 1, 'no_production', NULL, NULL, NULL, NULL FROM mm
+  SELECT mm.equipment, mm.month, 1, 'no_production', NULL, 0, NULL, NULL FROM mm
   WHERE NOT EXISTS (SELECT 1 FROM share s WHERE s.equipment = mm.equipment AND s.month = mm.month)
   UNION ALL
   SELECT e.equipment, mm.month, 2, 'event', NULL, NULL, e.event_date, e.kind
@@ -601,26 +633,28 @@ SELECT m.equipment, sp.last_date AS last_production, st.swap_date AS last_swap,
 FROM (SELECT DISTINCT equipment FROM labelled) m LEFT JOIN span sp USING (equipment)
 LEFT JOIN state st USING (equipment) LEFT JOIN nsp n USING (equipment) LEFT JOIN rx r USING (equipment)""")
 
-EXPLAIN_PRESCRIPTION_SQL = ("WITH " + _report_cte() + r""",
-ex AS (SELECT *,
-         CASE WHEN cyl_latest IS NOT NULL AND cyl_median IS NOT NULL AND cyl_median > 0 THEN cyl_latest / cyl_median END AS rc,
-         CASE WHEN screw_latest IS NOT NULL AND screw_median IS NOT NULL AND screw_median > 0
-              THEN screw_latest / screw_median END AS rs
-       FROM rx),
-ex2 AS (SELECT *, CAST(rc IS NOT NULL AS INTEGER) + CAST(rs IS NOT NULL AS INTEGER) AS n FROM ex)
-SELECT equipment, 'baseline' AS signal, baseline_days AS value, CAST(NULL AS DOUBLE) AS reference,
-       CAST(NULL AS DOUBLE) AS factor, 'neutral' AS effect FROM ex2
+EXPLAIN_PRESCRIPTION_SQL = ("WITH " + _report_cte() + r"""
+SELECT equipment, 'baseline' AS signal, baseline_days AS value, CAST(NULL AS DOUBLE) AS reference, CAST(NULL AS DOUBLE) AS screw_value,
+       CAST(NULL AS DOUBLE) AS screw_reference, CAST(NULL AS DOUBLE) AS factor, 'neutral' AS effect FROM rx
 UNION ALL
-SELECT equipment, 'wear', CASE WHEN n > 0 THEN (coalesce(rc, 0) + coalesce(rs, 0)) / n END, NULL, wear_factor,
-       CASE WHEN n = 0 THEN 'no_data' WHEN wear_factor < 1 THEN 'shortens' WHEN wear_factor > 1 THEN 'extends'
-            ELSE 'neutral' END FROM ex2
+SELECT equipment, 'wear', cyl_latest, cyl_median, screw_latest, screw_median, wear_factor,
+       CASE WHEN cyl_latest IS NULL AND screw_latest IS NULL THEN 'no_data' WHEN wear_factor < 1 THEN 'shortens'
+            WHEN wear_factor > 1 THEN 'extends' ELSE 'neutral' END FROM rx
 UNION ALL
-SELECT equipment, 'mass', current_kg, median_kg, mass_factor,
+SELECT equipment, 'mass', current_kg, median_kg, NULL, NULL, mass_factor,
        CASE WHEN current_kg IS NULL OR median_kg IS NULL THEN 'no_data' WHEN mass_factor < 1 THEN 'shortens'
-            WHEN mass_factor > 1 THEN 'extends' ELSE 'neutral' END FROM ex2
+            WHEN mass_factor > 1 THEN 'extends' ELSE 'neutral' END FROM rx
 UNION ALL
-SELECT equipment, 'idle', CAST(idle_days AS DOUBLE), NULL, NULL,
-       CASE WHEN idle_days IS NULL THEN 'no_data' WHEN idle_days > 0 THEN 'extends' ELSE 'neutral' END FROM ex2""")
+SELECT equipment, 'idle', idle_days, NULL, NULL, NULL, NULL,
+       CASE WHEN idle_days IS NULL THEN 'no_data' WHEN idle_days > 0 THEN 'extends' ELSE 'neutral' END FROM rx""")
+
+COMPARE_RUBBER_USE_SQL = ("WITH " + _report_cte() + r""",
+known AS (SELECT * FROM bookings WHERE qty_produced IS NOT NULL AND kg_per_100 IS NOT NULL),
+usual AS (SELECT product, median(kg_per_100) AS usual_rate FROM known GROUP BY product)
+SELECT equipment, product, count(*) AS bookings, sum(qty_produced) AS produced, sum(qty_produced * kg_per_100 / 100) AS mass_kg,
+       usual_rate, CASE WHEN sum(qty_produced) > 0 AND usual_rate > 0
+                        THEN sum(qty_produced * kg_per_100 / 100) / (sum(qty_produced) * usual_rate / 100) END AS use_ratio
+FROM known JOIN usual USING (product) GROUP BY equipment, product, usual_rate""")
 
 MAINTENANCE_QUEUE_SQL = ("WITH " + _report_cte() + r"""
 SELECT CAST(row_number() OVER (ORDER BY CASE urgency WHEN 'OVERDUE' THEN 1 WHEN 'URGENT' THEN 2 WHEN 'ATTENTION' THEN 3

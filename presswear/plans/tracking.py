@@ -25,7 +25,10 @@ def build_file_manifest(files: DataFrame, scan_ts: str | None = None) -> DataFra
 
 
 def detect_input_changes(manifest: DataFrame) -> DataFrame:
-    """Files new, removed or modified (hash changed) between each scan and the one before it."""
+    """Files new, removed or modified (hash changed) between each scan and the one before it.
+
+    Any change needs a rerun, so ``rerun`` is true on every row; a scan without changes has no rows.
+    """
     m = manifest.select("scan_ts", "category", "name", "hash").dropDuplicates(["scan_ts", "category", "name"])
     scans = m.select("scan_ts").distinct()
     scans = scans.withColumn("prev_ts", F.lag("scan_ts").over(Window.orderBy("scan_ts")))
@@ -37,7 +40,7 @@ def detect_input_changes(manifest: DataFrame) -> DataFrame:
     status = (F.when(F.col("old_hash").isNull(), F.lit("new")).when(F.col("new_hash").isNull(), F.lit("removed"))
               .when(F.col("old_hash") != F.col("new_hash"), F.lit("modified")))
     return (j.withColumn("status", status).where(F.col("status").isNotNull())
-            .select("scan_ts", "category", "name", "status", "old_hash", "new_hash"))
+            .select("scan_ts", "category", "name", "status", "old_hash", "new_hash", F.lit(True).alias("rerun")))
 
 
 def rerun_needed(changes: DataFrame) -> bool:
@@ -165,7 +168,7 @@ ch AS (SELECT coalesce(c.scan_ts, o.scan_ts) AS scan_ts, coalesce(c.category, o.
               CASE WHEN o.name IS NULL THEN 'new' WHEN c.name IS NULL THEN 'removed'
                    WHEN c.hash <> o.hash THEN 'modified' END AS status, o.hash AS old_hash, c.hash AS new_hash
        FROM cur c FULL OUTER JOIN old o ON c.scan_ts = o.scan_ts AND c.category = o.category AND c.name = o.name)
-SELECT * FROM ch WHERE status IS NOT NULL"""
+SELECT *, true AS rerun FROM ch WHERE status IS NOT NULL"""
 
 RESOLVE_SOURCES_SQL = r"""
 WITH lm AS (SELECT DISTINCT name FROM file_manifest WHERE category = 'production'

@@ -84,5 +84,4 @@ def test_run_history_grows_once_per_run(spark, small_dir, quality, tmp_path):
         new = grown.exceptAll(before).collect()
         assert len(new) == 5 and {r["run_id"] for r in new} == {"run_new"}
         assert all(r["step_ts"] >= r["run_ts"] and r["mse"] == pytest.approx(quality[r["model"], "test"]["mse"]) for r in new)
-    latest = runs.compare_runs(runs.best_runs(grown), grown, 1).first()
-    assert latest["run_id"] == "run_new" and latest["evaluate_best_model"] is not None
+    assert runs.best_runs(grown).where("run_id = 'run_new' AND is_best_step").count() == 1
