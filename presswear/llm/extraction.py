@@ -31,6 +31,10 @@ BESIDE = set("""ad ads adv advert adverts advertisement advertising sponsor spon
 menu nav navbar navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice notices alert popup modal overlay
 comment comments commentlist disqus reply replies respond share sharing social related recommended newsletter subscribe
 subscription footer copyright complementary contentinfo search toolbar pagination pager widget""".split())
+# Words that say nothing about the content next to them, as in "ad-container"; "share-price" has none.
+PLAIN = set("""container wrapper wrap box block area section region row column col inner outer content item items list links link
+button buttons bar slot unit panel header top bottom left right side main site page post posts article articles user global sticky
+form signup text title message icon icons""".split())
 
 
 class Lines(HTMLParser):
@@ -69,10 +73,11 @@ class Lines(HTMLParser):
             return
         _, beside, inside, link = self.open[-1] if self.open else ("", False, False, False)
         given = dict(attrs)
-        marks = set(re.split(r"[^a-z]+", " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()))
+        names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower().split()
+        marks = [set(re.findall("[a-z]+", name)) for name in names]
         structural = tag in ("html", "body", "main", "article")
-        beside = (beside or tag in ASIDE or "hidden" in given or bool(marks & BESIDE) and not structural
-                  or not inside and not structural and (tag == "header" or "header" in marks))
+        beside = (beside or tag in ASIDE or "hidden" in given or any(m & BESIDE and m <= BESIDE | PLAIN for m in marks) and not structural
+                  or not inside and not structural and (tag == "header" or any("header" in m for m in marks)))
         inside = inside or tag in ("main", "article") or given.get("role") in ("main", "article")
         self.open.append((tag, beside, inside, link or tag == "a"))
         self.names[tag] += 1
@@ -90,14 +95,20 @@ class Lines(HTMLParser):
 
 
 def text_runs(lengths: list[int], window: int, surge: int) -> Iterator[tuple[int, int]]:
-    """Ranges of lines from where the sum over the next ``window`` lines exceeds ``surge`` to where it is 0."""
-    total, start = sum(lengths[:window]), None
+    """Ranges of lines around a surge: the sum over the next ``window`` lines exceeds ``surge``.
+
+    A range ends where the sum dives to 0. It begins with the short lines just ahead of the surge, such as a
+    heading, back to a line of length 0.
+    """
+    total, start, end = sum(lengths[:window]), None, 0
     for i in range(len(lengths)):
         if start is None and total > surge and lengths[i]:
             start = i
+            while start > end and lengths[start - 1]:
+                start -= 1
         elif start is not None and total == 0:
             yield start, i
-            start = None
+            start, end = None, i
         total += (lengths[i + window] if i + window < len(lengths) else 0) - lengths[i]
     if start is not None:
         yield start, len(lengths)
@@ -106,9 +117,9 @@ def text_runs(lengths: list[int], window: int, surge: int) -> Iterator[tuple[int
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The article's blocks joined by an empty line; the empty text for null or a page without any.
 
-    Where the page marks its article, all text in it counts and any length is a surge. Elsewhere text
-    in links doesn't count, so that lists of links stay below the threshold; if nothing exceeds it, any
-    length is a surge there too, as the article is short.
+    Where the page marks its article, only the lines in it are read and all their text counts. Elsewhere
+    text in links doesn't count, so that lists of links stay below the threshold. If nothing exceeds it, the
+    article is short and any length is a surge.
     """
     if not html:
         return ""
@@ -119,7 +130,7 @@ def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     marked = [(text, len(text)) for text, _, inside in page.lines if inside]
     lines = marked or [(text, plain) for text, plain, _ in page.lines]
     lengths = [n for _, n in lines]
-    runs = list(text_runs(lengths, window, 0 if marked else surge)) or text_runs(lengths, window, 0)
+    runs = list(text_runs(lengths, window, surge)) or text_runs(lengths, window, 0)
     return "\n\n".join(text for start, end in runs for text, _ in lines[start:end])
 
 

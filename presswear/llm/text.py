@@ -112,6 +112,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20)
             total += size
         if start < len(sizes):
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()  # the worker lives on, and with it what the pool holds
 
 
 def uniform(seed: int, *cols: Column) -> Column:

@@ -197,6 +197,26 @@ def test_short_articles_without_marks():
     assert extraction.main_text(links) == ""
 
 
+def test_class_names_of_the_article_stay():
+    page = "<article><p>Text.</p>" + "".join(f'<div class="{c}">{c}</div>' for c in (
+        "share-price", "search-results", "cookie-notice", "ad-container", "post", "social share-buttons")) + "</article>"
+    assert extraction.main_text(page) == "Text.\n\nshare-price\n\nsearch-results\n\npost"
+
+
+def test_line_blocks_find_the_marked_article(spark, small_dir):
+    for row in read(spark, small_dir, "pages").collect():
+        without = re.sub(r"(</?)(article|main)\b", r"\1div", row["html"])
+        assert extraction.main_text(without) == extraction.main_text(row["html"])
+
+
+def test_odd_pages(spark):
+    long_page = "<p>" + "word " * 400_000
+    rows = [(1, "u", long_page, 5), (2, None, None, 5), (2, None, None, 5), (None, "u", "<p>a&amp;b", 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
+    assert ordered((r[0], r[3]) for r in extraction.extract_text(pages).collect()) == ordered([(1, 1_999_999), (2, 0), (2, 0), (None, 3)])
+    assert extraction.extract_text(pages.limit(0)).count() == 0
+
+
 def test_extraction_keeps_articles(spark, small_dir):
     pages = {r["page_id"]: r["html"] for r in read(spark, small_dir, "pages").collect()}
     for row in extraction.extract_pages(spark, small_dir).collect():
