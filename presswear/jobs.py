@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswear.functions.learned import Keep, Learned, as_is
 from presswear.operators import cleaning, cycles, lives, profiling, reports, state, windows
-from presswear.plans import features, learners, models, prescription, runs, tracking
+from presswear.plans import features, group_trees, learners, models, prescription, runs, tracking
 from presswear.session import checkpoint_dir, cut_lineage
 from presswear.sources import deliveries, sinks, storage, workbooks
 from presswear.sources.tables import read_table
@@ -571,16 +572,19 @@ def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.sanitize_feature_names(features.one_hot_levels(_bookings(spark, data_dir)))
+    """Safe names of all dummies. Names that collide are flagged, and an error is logged."""
+    names = features.sanitize_feature_names(features.one_hot_levels(_bookings(spark, data_dir)))
+    features.report_collisions(names)
+    return names
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.scale_features(windows.daily_rollup(windows.running_totals(_bookings(spark, data_dir))))
 
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feature_table(spark: SparkSession, data_dir: str, keep: Keep = as_is) -> DataFrame:
     return features.build_feature_table(_bookings(spark, data_dir), _snaps(spark, data_dir),
-                                        _events(spark, data_dir), _defaults(spark, data_dir))
+                                        _events(spark, data_dir), _defaults(spark, data_dir), keep=keep)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -608,8 +612,9 @@ def _trained(spark: SparkSession, data_dir: str) -> tuple[models.ModelStore, Dat
     """A model store for the inputs (trained now if not stored yet) and its stored feature table."""
     store = models.ModelStore(spark, _store_path(spark, data_dir))
     if not store.exists():
-        ft = cut_lineage(_feature_table(spark, data_dir))
-        models.train_and_store(ft, features.selected_features(ft), store.path)
+        learned = Learned()
+        ft = cut_lineage(_feature_table(spark, data_dir, learned))
+        models.train_and_store(ft, features.selected_features(ft), store.path, learned=learned.tables)
     return store, store.features(spark)
 
 
@@ -669,6 +674,25 @@ def model_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Da
     return models.model_forecast(store.model(best), ft, store.meta()["features"], as_of)
 
 
+def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days to maintenance for every machine and day of the delivered booking files, by the best stored model.
+
+    The model isn't trained again: gaps, dates and categories of the new data are treated as they were in
+    training, also those of machines that the model has never seen.
+    """
+    store, trained = _trained(spark, data_dir)
+    rows = features.build_feature_table(
+        ingest_booking_files(spark, data_dir), ingest_survey_files(spark, data_dir), _events(spark, data_dir),
+        _defaults(spark, data_dir), keep=Learned(store.learned(spark)), labelled=False)
+    return models.score_days(store.model(_best_model_name(spark, data_dir)), rows, store.meta()["features"], trained)
+
+
+def train_models_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a tree fitted on a machine's own days forecasts them better than the fleet's tree does."""
+    store, ft = _trained(spark, data_dir)
+    return group_trees.compare_machine_models(ft, store.split(spark), store.meta()["features"], store.model("tree"))
+
+
 def sample_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     _, scored = _test_scores(spark, data_dir)
     best = _best_model_name(spark, data_dir)

@@ -20,6 +20,7 @@ from presswear.functions.columns import (
     booking_order,
     kind_rank,
 )
+from presswear.functions.learned import Keep, as_is
 from presswear.operators.percentiles import exact_percentiles
 
 MACHINE_PREFIX = "RX-"
@@ -168,18 +169,18 @@ def count_repeated_rows(raw: DataFrame) -> DataFrame:
 
 
 def impute_bookings(bookings: DataFrame, numeric: list[str] | None = None,
-                    text: list[str] | None = None, unknown: str = "unknown") -> DataFrame:
+                    text: list[str] | None = None, unknown: str = "unknown", keep: Keep = as_is) -> DataFrame:
     """Fill numeric nulls with the exact table-wide median, text nulls with the most frequent value.
 
     The statistics are one aggregate row (the modes keep one entry per distinct unit or compound,
-    not per row) broadcast to every task.
+    not per row) broadcast to every task. ``keep`` may put those of other data in their place.
     """
     numeric = numeric or ["qty_produced", "qty_scrapped", "qty_reworked", "unit_factor", "kg_per_100"]
     text = text or ["unit", "compound"]
     medians = exact_percentiles(bookings, {c: F.col(c) for c in numeric}, [0.5])
     stats = bookings.agg(*[F.mode(c, True).alias(f"__m_{c}") for c in text]).crossJoin(
         F.broadcast(medians.select(*[F.col(c)[0].alias(f"__m_{c}") for c in numeric])))
-    filled = bookings.crossJoin(F.broadcast(stats))
+    filled = bookings.crossJoin(F.broadcast(keep("bookings", stats)))
     out = []
     for c in bookings.columns:
         if c in numeric:

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presswear.functions.learned import Keep, as_is
 from presswear.operators.cleaning import BOOKING_KEY
 from presswear.operators.cycles import latest_snapshot
 
@@ -121,12 +122,12 @@ def wear_limit_forecast(latest: DataFrame) -> DataFrame:
         (F.col("p.wear_mm") >= F.col("p.limit_mm")).alias("at_limit"), F.coalesce(is_first, F.lit(False)).alias("comes_first"))
 
 
-def fill_with_median(df: DataFrame, cols: list[str], as_int: bool = False) -> DataFrame:
+def fill_with_median(df: DataFrame, cols: list[str], as_int: bool = False, keep: Keep = as_is) -> DataFrame:
     """Replace nulls by the column's exact median over all rows (0 if all null).
 
     The medians are one aggregate row, broadcast to every task.
     """
-    stats = df.agg(*[F.median(c).alias(f"__med_{c}") for c in cols])
+    stats = keep(f"medians-{cols[0]}", df.agg(*[F.median(c).alias(f"__med_{c}") for c in cols]))
     out = df.crossJoin(F.broadcast(stats))
     for c in cols:
         med = F.coalesce(F.col(f"__med_{c}"), F.lit(0.0))
@@ -136,7 +137,7 @@ def fill_with_median(df: DataFrame, cols: list[str], as_int: bool = False) -> Da
     return out.drop(*[f"__med_{c}" for c in cols])
 
 
-def booking_wear_features(labelled: DataFrame, measures: DataFrame) -> DataFrame:
+def booking_wear_features(labelled: DataFrame, measures: DataFrame, keep: Keep = as_is) -> DataFrame:
     """Machine wear measures on each labelled booking, wear per 1000 pieces, gaps median-filled."""
     joined = labelled.join(measures, "equipment", "left")
     qty = F.col("qty_produced")
@@ -146,17 +147,17 @@ def booking_wear_features(labelled: DataFrame, measures: DataFrame) -> DataFrame
               .withColumn("cyl_rate", F.coalesce("cyl_rate", F.lit(0.0)))
               .withColumn("screw_rate", F.coalesce("screw_rate", F.lit(0.0)))
               .withColumn("wear_index", F.coalesce("wear_index", F.lit(0.0))))
-    return fill_with_median(joined, ["cyl_wear", "screw_wear", "cyl_amplitude", "screw_amplitude"])
+    return fill_with_median(joined, ["cyl_wear", "screw_wear", "cyl_amplitude", "screw_amplitude"], keep=keep)
 
 
-def days_since_swaps(labelled: DataFrame, state: DataFrame) -> DataFrame:
+def days_since_swaps(labelled: DataFrame, state: DataFrame, keep: Keep = as_is) -> DataFrame:
     """Days since the machine's last and previous swap; unknowns take the truncated median."""
     s = state.select("equipment", "last_swap", "prev_swap")
     joined = (labelled.join(s, "equipment", "left")
               .withColumn("days_since_last_swap", F.datediff("prod_date", "last_swap"))
               .withColumn("days_since_prev_swap", F.datediff("prod_date", "prev_swap"))
               .drop("last_swap", "prev_swap"))
-    return fill_with_median(joined, ["days_since_last_swap", "days_since_prev_swap"], as_int=True)
+    return fill_with_median(joined, ["days_since_last_swap", "days_since_prev_swap"], as_int=True, keep=keep)
 
 
 def preventive_gap_stats(events: DataFrame) -> DataFrame:

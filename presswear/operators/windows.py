@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswear.functions.columns import TIE_BREAK_COLUMNS, booking_order, kind_rank
+from presswear.functions.learned import Keep, as_is
 from presswear.operators.cleaning import BOOKING_KEY
 
 # rows per block of the blocked prefix sum (within one machine, day and file)
@@ -124,9 +125,9 @@ def countdown_totals(daily: DataFrame) -> DataFrame:
         F.sum(c).over(w).alias(f"cum_{c}") for c in ("produced", "scrapped", "reworked", "unit_factor", "kg_per_100")])
 
 
-def calendar_features(bookings: DataFrame) -> DataFrame:
+def calendar_features(bookings: DataFrame, keep: Keep = as_is) -> DataFrame:
     """Days since the table's first booking date, month, weekday (Monday = 0) and day of year."""
-    first = bookings.agg(F.min("prod_date").alias("__first"))
+    first = keep("first-date", bookings.agg(F.min("prod_date").alias("__first")))
     return (bookings.crossJoin(F.broadcast(first))
             .withColumn("day_index", F.datediff("prod_date", "__first"))
             .withColumn("month", F.month("prod_date"))

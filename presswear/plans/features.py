@@ -8,6 +8,7 @@ labelled survivors, as the label step intends.
 
 from __future__ import annotations
 
+import logging
 import sys
 from functools import reduce
 
@@ -15,6 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presswear.functions.learned import Keep, as_is
 from presswear.operators import cleaning, state, windows
 from presswear.operators.percentiles import exact_percentiles
 from presswear.session import cut_lineage
@@ -61,18 +63,18 @@ def sanitize_feature_names(levels: DataFrame) -> DataFrame:
     return d.withColumn("collision", F.count(F.lit(1)).over(Window.partitionBy("sanitized")) > 1)
 
 
-def check_feature_names(names: DataFrame) -> None:
-    """Fail when two dummies would get the same safe name."""
-    clashes = names.where(F.col("collision")).select("original", "sanitized").limit(20).collect()
+def report_collisions(names: DataFrame) -> bool:
+    """Log an error that names up to 20 of the dummies with equal safe names; True if there are none."""
+    clashes = [tuple(r) for r in names.where("collision").select("original", "sanitized").limit(20).collect()]
     if clashes:
-        raise ValueError(f"feature names collide after sanitising: {[tuple(r) for r in clashes]}")
+        logging.getLogger(__name__).error("feature names collide once they are made safe: %s", clashes)
+    return not clashes
 
 
-def _safe_names(levels: DataFrame) -> dict[str, str]:
-    """Safe name of every encoded level's dummy, ordered by column and level."""
+def _indicator_places(levels: DataFrame) -> DataFrame:
+    """Dummy and safe name of every encoded level; dummies whose safe names would be equal keep their own."""
     names = sanitize_feature_names(levels)
-    check_feature_names(names)
-    return {r["original"]: r["sanitized"] for r in names.orderBy("column", "original").collect()}
+    return names.select("column", "original", F.when(F.col("collision"), F.col("original")).otherwise(F.col("sanitized")).alias("name"))
 
 
 def add_indicators(days: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -108,23 +110,29 @@ def _named_places(features: DataFrame) -> DataFrame:
 
 
 def build_feature_table(bookings: DataFrame, snaps: DataFrame, events: DataFrame, defaults: DataFrame,
-                        one_hot: list[str] = ONE_HOT_CANDIDATES) -> DataFrame:
+                        one_hot: list[str] = ONE_HOT_CANDIDATES, keep: Keep = as_is, labelled: bool = True) -> DataFrame:
     """Machine x day feature table with the days-to-maintenance label.
 
     The vector ``indicators`` tells which levels of the ``one_hot`` columns the day's bookings have,
-    however many levels there are.
+    however many levels there are. Tables prepared with the same ``Learned`` as ``keep`` fill gaps, count days
+    and place levels alike; a level that the first of them didn't have has no indicator. Without ``labelled``
+    the label is null and all bookings stay, also those past their machine's horizon.
     """
     st = state.maintenance_state(snaps, defaults)
-    imputed = cleaning.impute_bookings(bookings)
-    lab = state.label_days_to_maintenance(imputed, st)
-    lab = windows.calendar_features(lab)
+    imputed = cleaning.impute_bookings(bookings, keep=keep)
+    if labelled:
+        lab = state.label_days_to_maintenance(imputed, st)
+    else:
+        lab = imputed.withColumn(LABEL, F.lit(None).cast("int"))
+    lab = windows.calendar_features(lab, keep)
     lab = cut_lineage(windows.running_totals(lab))
-    lab = state.booking_wear_features(lab, state.machine_wear_measures(st))
-    lab = state.days_since_swaps(lab, st)
+    lab = state.booking_wear_features(lab, state.machine_wear_measures(st), keep)
+    lab = state.days_since_swaps(lab, st, keep)
     lab = state.preventive_features(lab, state.preventive_gap_stats(events))
-    lab = state.fill_with_median(lab, PREVENTIVE_FILL)
+    lab = state.fill_with_median(lab, PREVENTIVE_FILL, keep=keep)
     lab = cut_lineage(lab.join(st.select("equipment", "interval_days"), "equipment", "left"))
-    names = _safe_names(one_hot_levels(lab, one_hot, max_levels=sys.maxsize))
+    places = keep("indicators", _indicator_places(one_hot_levels(lab, one_hot, max_levels=sys.maxsize)))
+    names = {r["original"]: r["name"] for r in places.orderBy("column", "original").collect()}
     dummies = [F.collect_set(F.concat(F.lit(f"{c}_"), F.col(c).cast("string"))) for c in one_hot]
     sums = ["qty_produced", "qty_scrapped", "qty_reworked"]
     means = ["unit_factor", "kg_per_100", "wear_per_1000"]

@@ -34,7 +34,7 @@ SEED = 42
 TEST_SHARE = 0.2
 MODEL_NAMES = ["linear", "tree", "forest", "boosted"]
 # bumped whenever the layout of a model store changes
-STORE_FORMAT = 5
+STORE_FORMAT = 6
 
 
 def regressors(seed: int = SEED) -> dict:
@@ -173,14 +173,21 @@ class ModelStore:
     def metrics(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(os.path.join(self.path, "metrics"))
 
+    def learned(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """What the feature table took from the training data, by name."""
+        return {name: spark.read.parquet(os.path.join(self.path, "learned", name)) for name in self.meta()["learned"]}
+
     def features(self, spark: SparkSession) -> DataFrame:
         """The feature table the models were trained on, as stored with them."""
         return spark.read.parquet(os.path.join(self.path, "features"))
 
 
-def train_and_store(features: DataFrame, feature_cols: list[str], path: str, seed: int = SEED) -> ModelStore:
+def train_and_store(features: DataFrame, feature_cols: list[str], path: str, seed: int = SEED,
+                    learned: dict[str, DataFrame] | None = None) -> ModelStore:
     """Fit the four regressors, store models, split, feature names and metrics under ``path``.
 
+    ``learned`` holds what the feature table took from its data; it is stored too, to prepare new data alike.
+
     The store is written to a fresh sibling folder and moved into place when complete, so a
     reader never sees half a store.
     """
@@ -198,7 +205,9 @@ def train_and_store(features: DataFrame, feature_cols: list[str], path: str, see
     data.select(*KEYS, "split").write.parquet(os.path.join(tmp, "split"))
     metrics.write.parquet(os.path.join(tmp, "metrics"))
     data.unpersist()
-    meta = {"models": list(models), "features": feature_cols, "label": LABEL, "seed": seed}
+    for name, values in (learned or {}).items():
+        values.write.parquet(os.path.join(tmp, "learned", name))
+    meta = {"models": list(models), "features": feature_cols, "label": LABEL, "seed": seed, "learned": list(learned or {})}
     storage.write_text(spark, os.path.join(tmp, "meta.json"), json.dumps(meta))
     storage.publish(spark, tmp, path)  # if another run completed the same store first, this copy stays unused
     return ModelStore(spark, path)
@@ -253,6 +262,15 @@ def model_forecast(model: PipelineModel, features: DataFrame, feature_cols: list
                        F.date_add(F.lit(as_of).cast("date"), days).alias("due_date"))
 
 
+def score_days(model: PipelineModel, features: DataFrame, feature_cols: list[str], known: DataFrame) -> DataFrame:
+    """Forecast and due date of every machine and day; ``known`` has the machines that the model was trained on."""
+    days = F.greatest(F.lit(0), F.bround("prediction", 0).cast("int"))
+    return (model.transform(design_matrix(features, feature_cols))
+            .join(known.select("equipment", F.lit(True).alias("known")).distinct(), "equipment", "left")
+            .select("equipment", "prod_date", days.alias("predicted_days"), F.date_add("prod_date", days).alias("due_date"),
+                    F.coalesce("known", F.lit(False)).alias("known_machine")))
+
+
 def sample_predictions(scored: DataFrame, n: int = 10, seed: int = SEED) -> DataFrame:
     """``n`` scored test rows picked by a seeded hash order: the same rows on every run."""
     picked = scored.orderBy(hash_fraction(KEYS, seed), *KEYS).limit(n)

@@ -7,7 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from presswear import jobs
-from presswear.plans import features, runs
+from presswear.functions.learned import Learned
+from presswear.plans import features, models, runs
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,31 @@ def test_run_history_grows_once_per_run(spark, small_dir, quality, tmp_path):
         assert len(new) == 5 and {r["run_id"] for r in new} == {"run_new"}
         assert all(r["step_ts"] >= r["run_ts"] and r["mse"] == pytest.approx(quality[r["model"], "test"]["mse"]) for r in new)
     assert runs.best_runs(grown).where("run_id = 'run_new' AND is_best_step").count() == 1
+
+
+def test_machines_have_trees_of_their_own(spark, small_dir, quality):
+    rows = jobs.train_models_by_machine(spark, small_dir).collect()
+    tested = sum(r["test_rows"] for r in rows)
+    assert tested == quality["tree", "test"]["rows"]
+    assert sum(r["fleet_mse"] * r["test_rows"] for r in rows) / tested == pytest.approx(quality["tree", "test"]["mse"])
+    spread = quality["tree", "test"]["mse"] / (1 - quality["tree", "test"]["r2"])
+    assert sum(r["own_mse"] * r["test_rows"] for r in rows if r["train_rows"]) / tested < spread
+    assert all(r["own_is_better"] == (r["own_mse"] < r["fleet_mse"]) for r in rows if r["train_rows"])
+
+
+def test_new_deliveries_are_scored_by_the_stored_model(spark, small_dir, quality):
+    scored = jobs.score_new_deliveries(spark, small_dir).cache()
+    bookings = jobs.ingest_booking_files(spark, small_dir).cache()
+    assert scored.count() == bookings.select("equipment", "prod_date").distinct().count() > 0
+    assert scored.where("predicted_days < 0 OR due_date != date_add(prod_date, predicted_days)").count() == 0
+
+    # Alone with an unknown machine of the same bookings, a machine gets the same forecasts.
+    store, trained = jobs._trained(spark, small_dir)
+    name = scored.where("known_machine").agg(F.min("equipment")).first()[0]
+    own = bookings.where(F.col("equipment") == name)
+    rows = features.build_feature_table(
+        own.union(own.withColumn("equipment", F.lit("RX-UNKNOWN")).select(own.columns)), jobs.ingest_survey_files(spark, small_dir),
+        jobs._events(spark, small_dir), jobs._defaults(spark, small_dir), keep=Learned(store.learned(spark)), labelled=False)
+    again = models.score_days(store.model(jobs._best_model_name(spark, small_dir)), rows, store.meta()["features"], trained).cache()
+    assert again.where("known_machine").exceptAll(scored).count() == 0
+    assert again.where("known_machine").count() == again.where("equipment = 'RX-UNKNOWN' AND NOT known_machine").count() > 0
