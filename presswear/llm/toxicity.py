@@ -2,13 +2,14 @@
 
 A word's embedding is the mean of trained vectors for hashes of the word and its beginnings. Filters of
 several widths slide over the words, the largest response of each filter in the whole text counts, and
-a logistic unit weighs them. The threshold is calibrated for each language, as told from the text, and
-scores are shifted so that it lies at 0.5.
+a logistic unit weighs them. The threshold is calibrated for each language, as told from the text, on a fifth
+of all documents, and scores are shifted so that it lies at 0.5.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from presswear.llm.language import LanguageModel, fit_languages
-from presswear.llm.text import fold, labelled_sample, read, slices, text_bytes, words
+from presswear.llm.text import fold, labelled_sample, read, slices, text_bytes, uniform, words
 
 BUCKETS = 1 << 18
 SIZE = 8
@@ -27,6 +28,8 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 BEGINNINGS = (4, 5, 6, 7, None)  # bytes of a word that are hashed together
 KNOWN_WORDS = 100_000  # words whose filter responses a task remembers
+STEPS, FARTHEST = 16, 64  # logits are counted in steps of 1/16 from -64 to 64 to find thresholds
+APART = 0.2  # share of the documents that set thresholds and are not learned from
 
 
 def pieces(word: bytes) -> list[int]:
@@ -80,41 +83,42 @@ class ToxicityModel:
             total += np.maximum(largest + bias, 0) @ weights
         return total
 
+    def told(self, texts: list[bytes]) -> list[str]:
+        return [self.languages.languages[i] for i in self.languages.scores(texts).argmax(axis=1)]
+
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """0 to 1 for each text, 0.5 at the threshold of its language."""
         if not texts:
             return np.zeros(0)
-        told = self.languages.scores(texts).argmax(axis=1)
-        cuts = np.array([self.thresholds.get(self.languages.languages[i], self.thresholds.get("", 0.0)) for i in told])
+        cuts = np.array([self.thresholds.get(name, self.thresholds.get("", 0.0)) for name in self.told(texts)])
         return 1 / (1 + np.exp(-np.clip(self.logits(texts) - cuts, -500, 500)))
 
 
 def fit_toxicity(rows: list[tuple[str, int]], languages: LanguageModel, rounds: int = 8, batch: int = 64,
                  rate: float = 0.15, seed: int = 10) -> ToxicityModel:
-    """Learn from (text, 0 or 1) rows by gradient descent (Adagrad); every fifth row only sets thresholds."""
+    """Learn from (text, 0 or 1) rows by gradient descent (Adagrad). The threshold is a logit of 0 everywhere."""
     draw = np.random.default_rng(seed)
     model = ToxicityModel(
         draw.normal(0, 0.01, (BUCKETS, SIZE)), [draw.normal(0, 0.5, (w, SIZE, FILTERS)) for w in WIDTHS],
         np.zeros((len(WIDTHS), FILTERS)), draw.uniform(0.2, 0.6, (len(WIDTHS), FILTERS)), -1.0, languages)
-    texts, toxic = [t.encode() for t, _ in rows], np.array([float(y) for _, y in rows])
-    learn = [i for i in range(len(rows)) if i % 5]
-    if len(set(toxic[learn].tolist())) < 2:
+    toxic = np.array([float(y) for _, y in rows])
+    if len(set(toxic.tolist())) < 2:
         return model
     numbers: dict[bytes, int] = {}
-    numbered = [[numbers.setdefault(w, len(numbers) + 1) for w in words(t)] for t in texts]
+    numbered = [[numbers.setdefault(w, len(numbers) + 1) for w in words(t.encode())] for t, _ in rows]
     buckets = np.array([[0] * len(BEGINNINGS)] + [pieces(w) for w in numbers])
     # A piece of a word that few texts have would only be learned by heart; it keeps a vector of 0.
     seen = np.zeros(BUCKETS, int)
-    for i in learn:
-        seen[np.unique(buckets[list(set(numbered[i]))])] += 1
+    for text in numbered:
+        seen[np.unique(buckets[list(set(text))])] += 1
     usable = (seen >= 3)[:, None]
     model.embedding *= usable
-    balance = np.where(toxic > 0, 0.5 / toxic[learn].mean(), 0.5 / (1 - toxic[learn].mean()))
+    balance = np.where(toxic > 0, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
 
     state = [model.embedding, *model.filters, model.bias, model.weights]
     past = [np.full(x.shape, 1e-3) for x in state]
     for _ in range(rounds):
-        order = draw.permutation(learn)
+        order = draw.permutation(len(rows))
         for at in (order[i:i + batch] for i in range(0, len(order), batch)):
             row, spans = laid_out([numbered[i] for i in at])
             used, row = np.unique(np.concatenate([[0], row]), return_inverse=True)
@@ -150,24 +154,44 @@ def fit_toxicity(rows: list[tuple[str, int]], languages: LanguageModel, rounds:
                 value -= rate * step / np.sqrt(gone)
             model.offset -= rate * error.sum()
     model.embedding = model.embedding.astype(np.float32)
-    model.thresholds = calibrate(model, [texts[i] for i in range(0, len(rows), 5)], toxic[::5])
-    model.known, model.responses = {}, None  # tasks remember their own words
     return model
 
 
-def calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray, least: int = 8) -> dict[str, float]:
-    """The logit with the fewest errors, overall and for languages with ``least`` texts of each label."""
-    logits = np.array([model.logits([t])[0] for t in texts])
-    told = model.languages.scores(texts).argmax(axis=1)
+def judge(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id, the language told from the text and the logit, before any threshold, of every row."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            texts = text_bytes(batch["text"])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "language": pa.array(shared.value.told(texts), pa.string()),
+                "logit": pa.array(shared.value.logits(texts), pa.float64())})
+
+    return docs.select("doc_id", "text").mapInArrow(judged, f"doc_id {dict(docs.dtypes)['doc_id']}, language string, logit double")
+
+
+def calibrate(docs: DataFrame, labels: DataFrame, model: ToxicityModel, least: int = 50) -> dict[str, float]:
+    """The logit that parts toxic from clean documents best, overall ("") and by language.
+
+    That is where the share of toxic ones above it exceeds the share of clean ones most; of several such
+    places the middle one counts. A language with fewer than ``least`` documents of either label has none.
+    Only counts by language and step leave Spark, however many documents there are.
+    """
+    step = F.floor(F.greatest(F.lit(-FARTHEST), F.least(F.lit(FARTHEST), "logit")) * STEPS) + FARTHEST * STEPS
+    counts = judge(docs, model).join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id").groupBy(
+        "language", step.cast("int").alias("step")).agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") <= 0)).collect()
+    found: dict[str, np.ndarray] = defaultdict(lambda: np.zeros((2, 2 * FARTHEST * STEPS + 1)))
+    for language, at, bad, good in counts:
+        for name in ("", language):
+            found[name][:, at] += bad, good
     out = {}
-    for name, own in [("", np.ones(len(texts), bool)), *((x, told == i) for i, x in enumerate(model.languages.languages))]:
-        bad, good = np.sort(logits[own & (toxic > 0)]), np.sort(logits[own & (toxic == 0)])
-        if min(len(bad), len(good)) < (least if name else 1):
+    for name, both in found.items():
+        if both.sum(axis=1).min() < (least if name else 1):
             continue
-        every = np.sort(np.concatenate([bad, good]))
-        cuts = (every[1:] + every[:-1]) / 2
-        parted = np.searchsorted(good, cuts) - np.searchsorted(bad, cuts)
-        out[name] = float(np.median(cuts[parted >= parted.max() - 1e-12]))
+        bad, good = both.cumsum(axis=1) / both.sum(axis=1, keepdims=True)
+        best = np.flatnonzero(good - bad >= (good - bad).max() - 1e-12) + 1
+        out[name] = float(np.median(best)) / STEPS - FARTHEST
     return out
 
 
@@ -185,10 +209,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "_toxicity
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1000, per_language: int = 200) -> ToxicityModel:
-    """Fit on about ``per_label`` labelled documents of each kind, outside the fifth that is held out."""
-    known = fold(F.col("doc_id"), 5) != 0
+    """Fit on about ``per_label`` labelled documents of each kind and calibrate on all those set apart.
+
+    Every fifth document by the checksum of its id is held out from both.
+    """
+    known, apart = fold(F.col("doc_id"), 5) != 0, uniform(12, F.col("doc_id")) < APART
     languages = fit_languages(labelled_sample(docs, docs.where(known), "lang", per_language, seed=11))
-    return fit_toxicity(labelled_sample(docs, labels.where(known), "toxic", per_label, seed=10), languages)
+    model = fit_toxicity(labelled_sample(docs, labels.where(known & ~apart), "toxic", per_label, seed=10), languages)
+    model.thresholds = calibrate(docs.where(known & apart), labels, model)
+    return model
 
 
 def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

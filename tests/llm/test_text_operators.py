@@ -250,6 +250,19 @@ def test_models_take_odd_texts(docs, empty, rows):
     assert toxicity.score_toxicity(empty, model).count() == language.predict_languages(empty, languages).count() == 0
 
 
+def test_thresholds_come_from_the_counts(spark):
+    languages = language.fit_languages([(prose(k, 50), "xx") for k in range(5)] + [("日本語の文章です", "ja")] * 5)
+    texts = [(k, prose(k, 30) + " vile" * (k % 2), k % 2) for k in range(300)]  # every other one counts as toxic here
+    model = toxicity.fit_toxicity([t[1:] for t in texts[:200]], languages)
+    docs = spark.createDataFrame([*texts, (None, "vile", 1), (300, None, None)], "doc_id long, text string, toxic int")
+    logits = {r["doc_id"]: r["logit"] for r in toxicity.judge(docs, model).collect()}
+    found = toxicity.calibrate(docs.drop("toxic"), docs.select("doc_id", "toxic"), model, least=100)
+    assert set(found) == {"", "xx"} and found[""] == found["xx"]
+    assert max(logits[k] for k in range(0, 300, 2)) < found["xx"] <= min(logits[k] for k in range(1, 300, 2))
+    assert set(toxicity.calibrate(docs.drop("toxic"), docs.select("doc_id", "toxic"), model, least=1000)) == {""}
+    assert toxicity.calibrate(docs.drop("toxic").limit(0), docs.select("doc_id", "toxic"), model) == {}
+
+
 def test_sift_spares_rows_without_keys(spark):
     rows = spark.range(20_000).select(F.col("id").alias("n"), F.lit(1).alias("bitmap"))
     for keys in (rows.where("n % 100 = 0").select("n"), rows.select("n").limit(0)):
