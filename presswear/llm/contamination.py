@@ -25,7 +25,7 @@ WINDOW = 10
 REACH = 20  # words on either side of a window's rarest term in which the others count as near
 GAP = REACH + 1  # positions left free after each document
 ITEM_BYTES = 4 << 20  # text of the test items looked up at once; further items are looked up in further blocks
-CANDIDATES = 1 << 20
+CANDIDATES = 1 << 18  # positions compared at once
 SHARD_BYTES = 3 << 19  # text of the documents in an index shard; more takes a task more memory
 
 INDEX = "shard string, doc_ids array<long>, n_words array<int>, terms binary, list_starts binary, positions binary"
