@@ -98,7 +98,7 @@ def cycle_totals_from_days(cycles: DataFrame, days: DataFrame) -> DataFrame:
         F.coalesce(F.sum("d.scrapped"), F.lit(0.0)).alias("scrapped"),
         F.coalesce(F.sum("d.reworked"), F.lit(0.0)).alias("reworked"),
         F.coalesce(F.sum("d.mass_kg"), F.lit(0.0)).alias("mass_kg"),
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("d.compounds")))), ";")
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("d.compounds")))), ";")
         .alias("compounds"),
         F.count("d.prod_date").alias("production_days"),
     )

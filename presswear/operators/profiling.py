@@ -65,19 +65,15 @@ def describe_by_machine(df: DataFrame, cols: list[str] = ("qty_produced", "kg_pe
 
 def profile_columns(raw: DataFrame) -> DataFrame:
     """Type, non-null, null and exact distinct counts per column, plus the repeated-row count."""
-    counts = raw.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(c).alias(f"nn{i}") for i, c in enumerate(raw.columns)])
-    distincts = _union([raw.where(F.col(c).isNotNull()).select(c).distinct()
-                        .agg(F.count(F.lit(1)).alias("distinct")).select(F.lit(c).alias("column"), "distinct")
-                        for c in raw.columns])
-    repeated = raw.agg(F.count(F.lit(1)).alias("r")).crossJoin(
-        raw.distinct().agg(F.count(F.lit(1)).alias("d"))).select((F.col("r") - F.col("d")).alias("repeated_rows"))
+    counts = raw.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(c).alias(f"nn{i}") for i, c in enumerate(raw.columns)],
+                     *[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(raw.columns)])
+    whole = raw.distinct().agg(F.count(F.lit(1)).alias("__distinct_rows"))
     meta = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column"),
                               F.lit(f.dataType.simpleString()).alias("type"), F.col(f"nn{i}").alias("non_null"),
-                              (F.col("__rows") - F.col(f"nn{i}")).alias("nulls"))
+                              (F.col("__rows") - F.col(f"nn{i}")).alias("nulls"), F.col(f"d{i}").alias("distinct"),
+                              (F.col("__rows") - F.col("__distinct_rows")).alias("repeated_rows"))
                      for i, f in enumerate(raw.schema.fields)])
-    base = counts.select(F.inline(meta))
-    return (base.join(distincts, "column", "left").crossJoin(F.broadcast(repeated))
-            .select("position", "column", "type", "non_null", "nulls", "distinct", "repeated_rows"))
+    return counts.crossJoin(F.broadcast(whole)).select(F.inline(meta))  # one row each
 
 
 def value_counts(df: DataFrame, cols: list[str] = TEXT_COLUMNS, k: int = 50) -> DataFrame:
