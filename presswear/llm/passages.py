@@ -12,14 +12,13 @@ reaches 200 bytes, the window that starts in the column is repeated.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswear.llm.text import read, slices, store, text_bytes
@@ -74,8 +73,13 @@ def parts(texts: list[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
         yield group
 
 
+def text_print(text: Column | str) -> Column:
+    """The first 128 bits of the text's SHA-256, which tell rows apart whose ids repeat or are missing."""
+    return F.unhex(F.substring(F.sha2(F.col(text) if isinstance(text, str) else text, 256), 1, 32))
+
+
 def segments(docs: DataFrame) -> DataFrame:
-    """Runs of windows with one anchor: doc_id, crc (of the text), first, windows, back, anchor, whole.
+    """Runs of windows with one anchor: doc_id, print (of the text), first, windows, back, anchor, whole.
 
     ``first`` is the start of the run, ``back`` the distance from there to the anchor and ``whole`` a hash
     of all its bytes. Texts shorter than a window have none.
@@ -84,7 +88,7 @@ def segments(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = text_bytes(batch["text"])
-            crc = np.array([zlib.crc32(t) for t in texts], np.int64)
+            prints = pa.array([hashlib.sha256(t).digest()[:16] for t in texts], pa.binary())
             for group in parts(texts):
                 sizes = np.array([len(x[2]) for x in group])
                 ends, joined = np.cumsum(sizes), b"".join(x[2] for x in group)
@@ -101,13 +105,13 @@ def segments(docs: DataFrame) -> DataFrame:
                 moved = np.array([x[1] for x in group]) - (ends - sizes)  # from places in the group to those in the text
                 doc = np.array([x[0] for x in group])[owner[first]]
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].take(pa.array(doc)), pa.array(crc[doc]), pa.array(first + moved[owner[first]]),
+                    batch["doc_id"].take(pa.array(doc)), prints.take(pa.array(doc)), pa.array(first + moved[owner[first]]),
                     pa.array(count), pa.array(place[first] - first), pa.array(hashes[place[first]].view(np.int64)),
                     pa.array(np.array(whole, np.uint64).view(np.int64))],
-                    ["doc_id", "crc", "first", "windows", "back", "anchor", "whole"])
+                    ["doc_id", "print", "first", "windows", "back", "anchor", "whole"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {dict(docs.dtypes)['doc_id']}, crc long, first long, windows long, back long, anchor long, whole long")
+        cut, f"doc_id {dict(docs.dtypes)['doc_id']}, print binary, first long, windows long, back long, anchor long, whole long")
 
 
 def shared_columns(texts: list[bytes], back: list[int]) -> np.ndarray:
@@ -165,23 +169,23 @@ def sorted_unit(unit: pa.Table) -> pa.Table:
     alone = unit["alone"].to_numpy(zero_copy_only=False)[row]
     row, first, last = row[alone], first[alone], last[alone]
     start = unit["first"].to_numpy()[row] + first - (REACH - back[row])
-    return pa.table({"doc_id": unit["doc_id"].take(pa.array(row)), "crc": unit["crc"].take(pa.array(row)),
+    return pa.table({"doc_id": unit["doc_id"].take(pa.array(row)), "print": unit["print"].take(pa.array(row)),
                      "first": pa.array(start), "last": pa.array(start + last - first - 1 + WINDOW)})
 
 
 def repeated_spans(docs: DataFrame, wide: int = WIDE, unit: int = UNIT) -> tuple[DataFrame, DataFrame]:
-    """The texts with anchors that occur twice (doc_id, crc, text), and ranges of repeated bytes in them.
+    """The texts with anchors that occur twice (doc_id, print, text), and ranges of repeated bytes in them.
 
-    The ranges (doc_id, crc, first, last + 1) may overlap. Rows with equal doc_id and text are one key here,
+    The ranges (doc_id, print, first, last + 1) may overlap. Rows with equal doc_id and text are one key here,
     but count as different places.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    key = ["doc_id", "crc"]
+    key = ["doc_id", "print"]
     found = segments(docs)
     twice = store(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     found = store(found.join(twice, "anchor"), "segments")
     wholes = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct(
-        F.col("doc_id").isNull().alias("none"), "doc_id", "crc", "first", "windows", "back")).alias("at"))
+        F.col("doc_id").isNull().alias("none"), "doc_id", "print", "first", "windows", "back")).alias("at"))
     wholes = store(wholes, "distinct-segments")
     several = store(wholes.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
                     .where("kinds > 1 AND least = 1"), "anchors-to-sort")
@@ -189,19 +193,19 @@ def repeated_spans(docs: DataFrame, wide: int = WIDE, unit: int = UNIT) -> tuple
         *key, "first", (F.col("first") + F.col("windows") + WINDOW - 1).alias("last"))
 
     # Fetch the texts once, and cut the segments to be sorted out of them.
-    wanted = wholes.join(several, "anchor").groupBy("at.doc_id", "at.crc").agg(F.collect_list(F.struct(
+    wanted = wholes.join(several, "anchor").groupBy("at.doc_id", "at.print").agg(F.collect_list(F.struct(
         "at.first", "at.windows", "at.back", "anchor", (F.col("n") == 1).alias("alone"), (F.col("kinds") > wide).alias("wide"))).alias("cuts"))
     wanted = found.select(*key).distinct().join(
-        wanted.select(F.col("doc_id").alias("_id"), F.col("crc").alias("_crc"), "cuts"),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("crc") == F.col("_crc")), "left").select(
-        F.col("doc_id").alias("_id"), F.col("crc").alias("_crc"), "cuts")
-    texts = docs.select("doc_id", "text", F.crc32(F.col("text").cast("binary")).alias("crc")).where("text IS NOT NULL")
-    texts = store(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("crc") == F.col("_crc"))).drop("_id", "_crc"),
+        wanted.select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "cuts"),
+        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")), "left").select(
+        F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "cuts")
+    texts = docs.select("doc_id", "text", text_print("text").alias("print")).where("text IS NOT NULL")
+    texts = store(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))).drop("_id", "_print"),
                   "texts-with-repeats")
 
     cuts = store(cut_out(texts.where("cuts IS NOT NULL")), "segments-to-sort")
     units = 1 + cuts.count() // unit
-    spans = f"doc_id {kind}, crc long, first long, last long"
+    spans = f"doc_id {kind}, print binary, first long, last long"
     narrow = cuts.where("NOT wide").groupBy(F.pmod("anchor", F.lit(units))).applyInArrow(sorted_unit, spans)
     windows = hash_windows(cuts.where("wide"))
     repeats = windows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
@@ -222,16 +226,16 @@ def cut_out(texts: DataFrame) -> DataFrame:
             content = text_bytes(batch["text"])
             body = [content[i][a:b] for i, a, b in zip(row.tolist(), first.tolist(), last.tolist())]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].take(pa.array(row)), "crc": batch["crc"].take(pa.array(row)),
+                "doc_id": batch["doc_id"].take(pa.array(row)), "print": batch["print"].take(pa.array(row)),
                 **fields, "body": pa.array(body, pa.binary())})
 
     kind = dict(texts.dtypes)["doc_id"]
-    return texts.select("doc_id", "crc", "text", "cuts").mapInArrow(
-        cut, f"doc_id {kind}, crc long, first long, windows long, back long, anchor long, alone boolean, wide boolean, body binary")
+    return texts.select("doc_id", "print", "text", "cuts").mapInArrow(
+        cut, f"doc_id {kind}, print binary, first long, windows long, back long, anchor long, alone boolean, wide boolean, body binary")
 
 
 def hash_windows(cuts: DataFrame) -> DataFrame:
-    """One row per window of the segments: doc_id, crc, first, alone, digest."""
+    """One row per window of the segments: doc_id, print, first, alone, digest."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,11 +245,11 @@ def hash_windows(cuts: DataFrame) -> DataFrame:
             bodies = batch["body"].to_pylist()
             digests = [xxhash.xxh3_128_digest(bodies[i][k:k + WINDOW]) for i, k in zip(row.tolist(), within.tolist())]
             yield pa.RecordBatch.from_pydict({
-                **{name: batch[name].take(pa.array(row)) for name in ("doc_id", "crc", "alone")},
+                **{name: batch[name].take(pa.array(row)) for name in ("doc_id", "print", "alone")},
                 "first": pa.array(batch["first"].to_numpy()[row] + within), "digest": pa.array(digests, pa.binary())})
 
     kind = dict(cuts.dtypes)["doc_id"]
-    return cuts.mapInArrow(hashed, f"doc_id {kind}, crc long, alone boolean, first long, digest binary")
+    return cuts.mapInArrow(hashed, f"doc_id {kind}, print binary, alone boolean, first long, digest binary")
 
 
 def remove_repeats(docs: DataFrame, wide: int = WIDE, unit: int = UNIT) -> DataFrame:
@@ -256,8 +260,8 @@ def remove_repeats(docs: DataFrame, wide: int = WIDE, unit: int = UNIT) -> DataF
     """
     texts, found = repeated_spans(docs, wide, unit)
     kind = dict(docs.dtypes)["doc_id"]
-    found = found.groupBy("doc_id", "crc").agg(F.collect_set(F.struct("first", "last")).alias("ranges")).select(
-        F.col("doc_id").alias("_id"), F.col("crc").alias("_crc"), "ranges")
+    found = found.groupBy("doc_id", "print").agg(F.collect_set(F.struct("first", "last")).alias("ranges")).select(
+        F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "ranges")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -273,15 +277,15 @@ def remove_repeats(docs: DataFrame, wide: int = WIDE, unit: int = UNIT) -> DataF
                 digests.append(hashlib.sha256(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2]))).hexdigest())
                 spans.append([{"first": a, "last": b} for a, b in merged])
             yield pa.RecordBatch.from_pydict({
-                "_id": batch["doc_id"], "_crc": batch["crc"], "spans": pa.array(spans, SPANS), "left": pa.array(digests, pa.string())})
+                "_id": batch["doc_id"], "_print": batch["print"], "spans": pa.array(spans, SPANS), "left": pa.array(digests, pa.string())})
 
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("crc") == F.col("_crc"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
     cleaned = store(
-        texts.join(found, same).select("doc_id", "crc", "text", "ranges")
-        .mapInArrow(removed, f"_id {kind}, _crc long, spans array<struct<first: long, last: long>>, left string")
-        .dropDuplicates(["_id", "_crc"]), "cleaned")
+        texts.join(found, same).select("doc_id", "print", "text", "ranges")
+        .mapInArrow(removed, f"_id {kind}, _print binary, spans array<struct<first: long, last: long>>, left string")
+        .dropDuplicates(["_id", "_print"]), "cleaned")
     body = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.select("doc_id", F.crc32(body).alias("crc"), F.octet_length(body).cast("long").alias("n_bytes"),
+    return docs.select("doc_id", text_print(F.coalesce("text", F.lit(""))).alias("print"), F.octet_length(body).cast("long").alias("n_bytes"),
                        F.sha2(body, 256).alias("whole")).join(cleaned, same, "left").select(
         "doc_id", "n_bytes",
         F.aggregate(F.coalesce("spans", F.array().cast(cleaned.schema["spans"].dataType)), F.lit(0).cast("long"),
