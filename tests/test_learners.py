@@ -3,6 +3,7 @@
 import pytest
 
 from presswear import jobs
+from presswear.plans import learners
 
 
 def test_penalties_move_the_mass_regression_little(spark, small_dir):
@@ -18,6 +19,16 @@ def test_rbf_kernel_keeps_up_with_the_linear_one(spark, small_dir):
     assert set(r2) == {"rbf", "linear", "polynomial"} and r2["rbf"] >= r2["linear"] - 0.05
 
 
+@pytest.mark.parametrize("job, stored", [
+    (jobs.fit_kernel_regression, {*learners.KERNEL_FEATURES, "days_to_maintenance", "split"})])
+def test_regressions_store_only_what_they_read_again(spark, small_dir, monkeypatch, job, stored):
+    frame, persisted = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: persisted.append(set(self.columns)) or persist(self, *level))
+    job(spark, small_dir)
+    assert persisted == [stored]
+
+
 def test_horizon_bands(spark, small_dir):
     cells = jobs.classify_horizon_bands(spark, small_dir).collect()
     rows = sum(c["count"] for c in cells)
