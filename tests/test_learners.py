@@ -20,7 +20,8 @@ def test_rbf_kernel_keeps_up_with_the_linear_one(spark, small_dir):
 
 
 @pytest.mark.parametrize("job, stored", [
-    (jobs.fit_kernel_regression, {*learners.KERNEL_FEATURES, "days_to_maintenance", "split"})])
+    (jobs.fit_kernel_regression, {*learners.KERNEL_FEATURES, "days_to_maintenance", "split"}),
+    (jobs.fit_regularized_regressions, {"mass_kg", "features", "split"})])
 def test_regressions_store_only_what_they_read_again(spark, small_dir, monkeypatch, job, stored):
     frame, persisted = type(spark.range(0)), []
     persist = frame.persist
