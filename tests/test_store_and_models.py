@@ -82,6 +82,18 @@ def test_ingest_writes_partitioned_table(spark, small_dir, tmp_path):
     assert any(p.startswith("equipment=") for p in os.listdir(os.path.join(out, "bookings")))
 
 
+def test_booking_table_has_few_files_and_spreads_a_busy_machine(spark, tmp_path):
+    import glob
+
+    from presswear.operators import cleaning
+    day = F.date_add(F.lit(dt.date(2015, 1, 1)), (F.col("id") % 3000).cast("int"))
+    machine = F.when(F.col("id") % 2 == 0, "RX-BUSY").otherwise(F.concat(F.lit("RX-"), F.col("id") % 7))
+    rows = spark.range(20000).select(machine.alias("equipment"), day.alias("prod_date"), F.col("id").alias("order_id"))
+    cleaning.write_bookings(rows, str(tmp_path / "bookings"))
+    files = {m: len(glob.glob(f"{tmp_path}/bookings/equipment={m}/*.parquet")) for m in ("RX-BUSY", *[f"RX-{i}" for i in range(7)])}
+    assert sum(files.values()) <= len(files) + 8 and spark.read.parquet(str(tmp_path / "bookings")).count() == 20000
+
+
 @pytest.mark.parametrize("scheme", ["", "file://"])
 def test_stores_work_on_plain_paths_and_uris(spark, tmp_path, scheme):
     from presswear.sources import storage
