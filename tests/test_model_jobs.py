@@ -77,6 +77,14 @@ def test_forecasts_and_importance(spark, small_dir, quality):
     assert {r["model"] for r in jobs.feature_importance(spark, small_dir).collect()} == {m for m, _ in quality}
 
 
+def test_inputs_of_trees_do_not_grow_with_the_fleet(spark, small_dir, quality):
+    store, table = jobs._trained(spark, small_dir)
+    chosen = store.meta()["features"]
+    assert features.INDICATORS in chosen  # the linear model takes each, trees take one number for all
+    assert {store.model(m).stages[-1].numFeatures for m in ("tree", "forest", "boosted")} == {len(chosen)}
+    assert store.model("linear").stages[-1].numFeatures == len(features.input_names(table, chosen)) > len(chosen)
+
+
 def test_run_history_grows_once_per_run(spark, small_dir, quality, tmp_path):
     before = jobs.flatten_run_history(spark, small_dir)
     for _ in range(2):
