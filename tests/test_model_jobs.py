@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from presswear import jobs
 from presswear.functions.learned import Learned
 from presswear.plans import features, models, runs
+from presswear.session import cut_lineage
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,11 @@ def test_features_keep_machines_and_leave_the_label_out(spark, small_dir, qualit
     assert machines and set(machines) == {None} and chosen["bookings"] is None
 
 
+def test_stored_steps_read_only_the_columns_in_use(spark):
+    stored = cut_lineage(spark.range(10).selectExpr("id", "id * 2 AS twice", "array(id) AS ids"))
+    assert stored.inputFiles() and sorted(r["twice"] for r in stored.select("twice").collect()) == list(range(0, 20, 2))
+
+
 def test_large_fleets_keep_machines_and_compounds(spark, small_dir):
     def enlarged(df):
         return df.crossJoin(spark.range(11)).withColumn("equipment", F.concat("equipment", F.lit("x"), "id")).drop("id")
