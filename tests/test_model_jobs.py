@@ -48,6 +48,14 @@ def test_features_keep_machines_and_leave_the_label_out(spark, small_dir, qualit
     assert machines and set(machines) == {None} and chosen["bookings"] is None
 
 
+def test_models_take_wear_that_changes_within_a_machine(spark):
+    rows = spark.createDataFrame(
+        [("A", 1, 0.1, 0.2, None, 3.0), ("A", 2, 0.1, 0.3, None, 3.0), ("B", 3, 0.5, None, None, None)],
+        "equipment string, days_to_maintenance int, cyl_wear double, screw_wear double, cyl_rate double, kg_per_100 double")
+    assert features.selected_features(rows) == ["kg_per_100", "screw_wear"]
+    assert {r["column"] for r in features.select_model_features(rows).where("selected").collect()} == {"kg_per_100", "screw_wear"}
+
+
 def test_stored_steps_read_only_the_columns_in_use(spark):
     stored = cut_lineage(spark.range(10).selectExpr("id", "id * 2 AS twice", "array(id) AS ids"))
     assert stored.inputFiles() and sorted(r["twice"] for r in stored.select("twice").collect()) == list(range(0, 20, 2))
