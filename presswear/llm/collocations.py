@@ -78,7 +78,10 @@ def blocks(phrases: DataFrame, *columns: str) -> Iterator[list]:
 
 
 def encode(docs: DataFrame, vocabulary: list[Broadcast]) -> DataFrame:
-    """The texts as arrays ``codes`` of word numbers, 0 for rare words and after each piece."""
+    """Each text as an array ``codes`` of word numbers, 0 for rare words and after each piece.
+
+    Spark reads and passes on thousands of rows at a time, so a row holds one text and no more.
+    """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PORTION):
@@ -89,7 +92,9 @@ def encode(docs: DataFrame, vocabulary: list[Broadcast]) -> DataFrame:
                 for lang, found in zip(langs, texts):
                     codes[at:at + len(found)] += np.fromiter(map(known.get(lang, {}).get, found, repeat(0)), np.int64, len(found))
                     at += len(found) + 1
-            yield pa.RecordBatch.from_pydict({"codes": pa.array([codes.astype(np.int32).tobytes()], pa.binary())})
+            ends = np.cumsum([len(found) + 1 for found in texts])
+            rows = [row.tobytes() for row in np.split(codes.astype(np.int32), ends[:-1])]
+            yield pa.RecordBatch.from_pydict({"codes": pa.array(rows, pa.binary())})
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(encoded, "codes binary")
 
@@ -182,8 +187,8 @@ def count_candidates(codes: DataFrame, tries: list[Broadcast]) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"left": pairs >> 32, "right": pairs & 0xFFFFFFFF, "a": counts})
             parts.clear()
 
-        for row in (row for batch in batches for row in batch["codes"]):
-            numbers = np.frombuffer(row.as_buffer(), np.int32)
+        for batch in slices(batches, "codes", PORTION):
+            numbers = np.frombuffer(b"".join(batch["codes"].to_pylist()), np.int32)
             found = sum(t.value.find(numbers) for t in tries) if tries else numbers.astype(np.int64)
             start = np.flatnonzero((found[:-1] > 0) & (found[1:] > 0))
             parts.append(found[start] << 32 | found[start + 1])

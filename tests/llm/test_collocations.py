@@ -51,3 +51,10 @@ def test_tries_find_exactly_their_phrases():
     known = {tuple(p): i for i, p in enumerate(paths.tolist(), 1)}
     want = [known.get(tuple(text[i:i + 3].tolist()), 0) for i in range(len(text))]
     assert collocations.Trie(paths, np.arange(1, len(paths) + 1)).find(text).tolist() == want and max(want) > 0
+
+
+def test_encoded_texts_stay_apart(spark):
+    docs = spark.createDataFrame([("b a, b", "en"), ("", "en"), (None, None), ("a", "fr")], "text string, lang string").coalesce(1)
+    known = spark.sparkContext.broadcast({"en": {b"a": 1, b"b": 2}})
+    codes = [np.frombuffer(r.codes, np.int32).tolist() for r in collocations.encode(docs, [known]).collect()]
+    assert codes == [[2, 1, 0, 2, 0], [0], [0], [0, 0]]
