@@ -28,7 +28,7 @@ LEAST = 100
 TOP = 2000
 BLOCK = 1 << 19  # words or phrases of a broadcast part
 REMEMBERED = 1 << 18  # different words or candidates that a task counts before it passes them on
-PORTION = 2 << 20  # bytes of text that are held as words at the same time
+PORTION = 2 << 20  # bytes of text, or of word numbers, that are worked on at the same time
 END = b"."  # stands for every character that ends a piece, and so is never a word
 BYTES = bytes(0x20 if b == 0x09 else b + 32 if 0x41 <= b <= 0x5A else END[0] if 0x0A <= b <= 0x0D or b in b".,;:!?" else b
               for b in range(256))
