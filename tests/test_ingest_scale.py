@@ -1,7 +1,10 @@
+import os
+
 from pyspark.sql import functions as F
 
 from presswear.operators import cleaning
 from presswear.sources.tables import SCHEMAS
+from presswear.streaming.batches import store_batch
 
 
 def test_only_repeated_bookings_are_aggregated(spark, monkeypatch):
@@ -21,3 +24,11 @@ def test_only_repeated_bookings_are_aggregated(spark, monkeypatch):
     kept = bookings.where("order_id < 0 OR order_id IS NULL").orderBy("equipment").collect()
     assert [(r["equipment"], r["source_file"]) for r in kept] == [("RX-1", "a"), ("RX-2", "c")]
     assert 4 <= aggregated[0].count() < 100
+
+
+def test_a_batch_has_few_files_for_each_partition(spark, tmp_path):
+    rows = spark.range(4000).repartition(8).select("id", (F.col("id") % 40).cast("string").alias("machine"))
+    assert store_batch(rows, str(tmp_path), 0, ["machine"])
+    files = [f for _, _, names in os.walk(tmp_path) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 * 40
+    assert spark.read.parquet(str(tmp_path)).count() == 4000
